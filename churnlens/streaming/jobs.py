@@ -17,8 +17,8 @@ from churnlens.functions.numeric import month_start
 from churnlens.operators.rollups import is_failed
 from churnlens.session import new_run_dir
 from churnlens.streaming.sources import stream_table
-from churnlens.streaming.upserts import read_current, upsert_sink
-from churnlens.streaming.versions import signed_contributions
+from churnlens.streaming.upserts import read_current, sum_deltas, upsert_sink
+from churnlens.streaming.versions import signed_changes, version_sets
 
 
 def _run(stream: DataFrame, sink, checkpoint_dir: str, trigger: dict | None):
@@ -89,14 +89,10 @@ ROLLUP_SCHEMA = T.StructType([
 ])
 
 
-def rollup_stream(invoices: DataFrame) -> DataFrame:
-    """Streaming totals per customer, each invoice counted at its current version only."""
-    contrib = signed_contributions(
-        invoices.withColumn("failed", is_failed()), "invoice_id", ["customer_id", "amount_paid", "failed"]
-    )
+def _customer_deltas(changes: DataFrame) -> DataFrame:
     sign = F.col("sign")
     return (
-        contrib.where(F.col("customer_id").isNotNull())
+        changes.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.sum(sign).alias("total_invoices"),
@@ -106,17 +102,30 @@ def rollup_stream(invoices: DataFrame) -> DataFrame:
     )
 
 
+ROLLUP_CONTRIBUTIONS = ["customer_id", "amount_paid", "failed"]
+
+
+def invoice_versions_stream(invoices: DataFrame, contributions: list[str]) -> DataFrame:
+    """Per-invoice version sets of the invoice stream, with the derived contribution columns."""
+    prepared = invoices.withColumn("failed", is_failed()).withColumn("month", month_start("created_at"))
+    return version_sets(prepared, "invoice_id", contributions)
+
+
+def rollup_deltas(changed_invoices: DataFrame) -> DataFrame:
+    """Per-customer changes to (invoices, paid, failed) caused by one micro-batch."""
+    return _customer_deltas(signed_changes(changed_invoices, ROLLUP_CONTRIBUTIONS))
+
+
 def run_invoice_rollup(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                        max_files_per_trigger: int | None = None, trigger: dict | None = None):
     invoices = stream_table(spark, source_dir, "invoices", max_files_per_trigger)
-    return _run(rollup_stream(invoices), upsert_sink(table_dir), checkpoint_dir, trigger)
+    return _run(invoice_versions_stream(invoices, ROLLUP_CONTRIBUTIONS),
+                upsert_sink(table_dir, rollup_deltas), checkpoint_dir, trigger)
 
 
 def current_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
     """Customers that currently hold at least one invoice, with their totals."""
-    return read_current(spark, table_dir, ["customer_id"], ROLLUP_SCHEMA).where(F.col("total_invoices") > 0).select(
-        "customer_id", "total_invoices", "total_paid", "failed_invoices"
-    )
+    return sum_deltas(spark, table_dir, ["customer_id"], ROLLUP_SCHEMA).where(F.col("total_invoices") > 0)
 
 
 def streaming_invoice_rollup(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -137,15 +146,13 @@ MONTHLY_SCHEMA = T.StructType([
 ])
 
 
-def monthly_stream(invoices: DataFrame) -> DataFrame:
-    """Streaming totals per invoice month (event time); late rows are never dropped."""
-    contrib = signed_contributions(
-        invoices.withColumn("month", month_start("created_at")).withColumn("failed", is_failed()),
-        "invoice_id",
-        ["month", "amount_due", "amount_paid", "failed"],
-    )
+MONTHLY_CONTRIBUTIONS = ["month", "amount_due", "amount_paid", "failed"]
+
+
+def monthly_deltas(changed_invoices: DataFrame) -> DataFrame:
+    """Per-month changes to the billing totals caused by one micro-batch."""
     sign = F.col("sign")
-    return contrib.groupBy("month").agg(
+    return signed_changes(changed_invoices, MONTHLY_CONTRIBUTIONS).groupBy("month").agg(
         F.sum(sign).alias("invoices"),
         F.sum(sign * F.col("amount_due")).alias("amount_due"),
         F.sum(sign * F.coalesce(F.col("amount_paid"), F.lit(0))).alias("amount_paid"),
@@ -156,13 +163,16 @@ def monthly_stream(invoices: DataFrame) -> DataFrame:
 def run_monthly_billing(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None, trigger: dict | None = None):
     invoices = stream_table(spark, source_dir, "invoices", max_files_per_trigger)
-    return _run(monthly_stream(invoices), upsert_sink(table_dir), checkpoint_dir, trigger)
+    return _run(invoice_versions_stream(invoices, MONTHLY_CONTRIBUTIONS),
+                upsert_sink(table_dir, monthly_deltas), checkpoint_dir, trigger)
+
+
+def current_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
+    return sum_deltas(spark, table_dir, ["month"], MONTHLY_SCHEMA).where(F.col("invoices") > 0)
 
 
 def streaming_monthly_billing(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain monthly billed, collected and failed totals as the invoice log streams in."""
     out = output_dir or new_run_dir(spark, "streaming_monthly_billing")
     run_monthly_billing(spark, source_dir, f"{out}/table", f"{out}/checkpoint")
-    return read_current(spark, f"{out}/table", ["month"], MONTHLY_SCHEMA).where(F.col("invoices") > 0).select(
-        "month", "invoices", "amount_due", "amount_paid", "failed"
-    )
+    return current_monthly(spark, f"{out}/table")

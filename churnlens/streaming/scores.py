@@ -1,8 +1,8 @@
 """Rescoring customers with the saved churn model as their invoices change.
 
-The invoice log streams through the per-customer rollup (each invoice at its
-current version).  Every micro-batch upserts the changed customers' totals, then
-rebuilds and rescores only the feature rows of those customers, against fixed
+The invoice log streams through the per-invoice version sets (each invoice at
+its current version).  Every micro-batch adds the changed customers' deltas to
+the rollup table, then rebuilds and rescores only the feature rows of those customers, against fixed
 customers, subscriptions and recorded replies and a model loaded once.
 
 Two inputs of a score are shared by all rows: which rows carry a language-model
@@ -29,7 +29,7 @@ from churnlens.plans.model_jobs import trained_model
 from churnlens.schemas import FALLBACK_SCORE, UNSCORED
 from churnlens.session import new_run_dir
 from churnlens.sources import load_billing_tables
-from churnlens.streaming.jobs import _run, current_rollup, rollup_stream
+from churnlens.streaming.jobs import ROLLUP_CONTRIBUTIONS, _run, current_rollup, invoice_versions_stream, rollup_deltas
 from churnlens.streaming.sources import stream_table
 from churnlens.streaming.upserts import read_current, upsert_batch
 
@@ -72,9 +72,10 @@ class ScoreSink:
             (r["customer_id"], r["subscription_id"], r["score"], r["status"]) for r in rows if r["subscription_id"]
         )
 
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+    def __call__(self, changed_invoices: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        upsert_batch(changed, f"{self.out}/rollup", batch_id)
+        upsert_batch(rollup_deltas(changed_invoices), f"{self.out}/rollup", batch_id)
+        changed = spark.read.parquet(f"{self.out}/rollup/batch_id={int(batch_id)}")
         rollup = current_rollup(spark, f"{self.out}/rollup")
         everyone = _features_for(self.pairs, rollup, self.as_of)
 
@@ -96,7 +97,8 @@ class ScoreSink:
         probs = model.churn_probability(self.model, model.impute_llm_score(with_scores, fill))
         live = scoring.add_risk(probs).select(*_KEY, *schemas.SCORE_COLUMNS).withColumn("live", F.lit(True))
         gone = (
-            self.pairs.join(changed.where(F.col("total_invoices") <= 0).select("customer_id"), "customer_id", "left_semi")
+            self.pairs.join(touched, "customer_id", "left_semi")
+            .join(rollup.select("customer_id"), "customer_id", "left_anti")
             .select(*_KEY)
         )
         tombstones = gone.select(
@@ -123,7 +125,7 @@ def run_churn_scores(spark: SparkSession, source_dir: str, model_path: str, out_
     sink = ScoreSink(spark, model.load_model(model_path), t.customers, t.subscriptions, t.risk_replies,
                      out_dir, as_of, budget)
     invoices = stream_table(spark, source_dir, "invoices", max_files_per_trigger)
-    return _run(rollup_stream(invoices), sink, f"{out_dir}/checkpoint", trigger)
+    return _run(invoice_versions_stream(invoices, ROLLUP_CONTRIBUTIONS), sink, f"{out_dir}/checkpoint", trigger)
 
 
 def streaming_churn_scores(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,15 @@
-"""A keyed table maintained by a streaming query, upserted once per micro-batch.
+"""Keyed tables maintained by streaming queries, written once per micro-batch.
 
-Each micro-batch writes the new full rows of the keys it changed into its own
+Each micro-batch writes the rows of the keys it changed into its own
 ``batch_id=<n>`` folder, replacing that folder if the batch is replayed after a
-failure, so a replay never duplicates.  Reading the table takes, per key, the row
-of the greatest batch id (merge on read); :func:`compact` folds the history into
-a single snapshot folder when the change history grows long.
+failure, so a replay never duplicates.  Two kinds of rows are kept:
+
+* full rows (:func:`read_current`): per key, the row of the greatest batch id wins;
+* additive deltas (:func:`sum_deltas`): per key, the deltas of all batches add up.
+
+Both are merged on read with partial aggregation, and :func:`compact` folds a
+long history into one snapshot folder.  Writing a micro-batch costs in
+proportion to the keys it changed, never to the whole table.
 """
 
 from __future__ import annotations
@@ -41,6 +46,18 @@ def read_current(spark: SparkSession, table_dir: str, key: list[str], schema=Non
     return history.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "batch_id")
 
 
+def sum_deltas(spark: SparkSession, table_dir: str, key: list[str], schema) -> DataFrame:
+    """The current totals of every key: the sum of its deltas over all micro-batches."""
+    measures = [f.name for f in schema.fields if f.name not in key]
+    try:
+        history = spark.read.parquet(table_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return history.groupBy(*key).agg(*[F.sum(m).cast(schema[m].dataType).alias(m) for m in measures]).select(
+        *[f.name for f in schema.fields]
+    )
+
+
 def compact(spark: SparkSession, table_dir: str, key: list[str], snapshot_dir: str) -> DataFrame:
     """Write the current rows of ``table_dir`` as one snapshot table at ``snapshot_dir``."""
     read_current(spark, table_dir, key).write.mode("overwrite").parquet(snapshot_dir)

@@ -1,66 +1,51 @@
 """Following the current version of each entity of a change log in a stream.
 
-The state of each entity (say an invoice) is its current version's timestamp and
-the values it contributes to downstream totals.  A newer version emits a
-retraction of the old contribution (sign -1) and the new one (sign +1); an older
-or repeated version emits nothing.  Downstream aggregations sum signed
-contributions, so an invoice moving to another customer or month moves its
-amounts with it, whatever the arrival order.
+A streaming aggregation keeps, per entity (say an invoice), the set of versions
+seen so far, each tagged with the micro-batch that delivered it.  Spark fixes
+``current_timestamp()`` per micro-batch and logs it, so a replayed batch gets
+the same tag.  For an entity touched by a batch, the version current before the
+batch is the newest one delivered earlier, and the current version is the
+newest of all.  When they differ, the old version's contribution is retracted
+(sign -1) and the new one added (sign +1); an older or repeated version changes
+nothing.  Everything runs as JVM expressions, and state stays per entity, so an
+entity's history is never regrouped and no key is hot.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 
-def _plain(value):
-    if value is None:
-        return None
-    if isinstance(value, float) and value != value:
-        return None
-    if hasattr(value, "item"):
-        return value.item()
-    return value
+def version_sets(log: DataFrame, key: str, contrib_cols: list[str], version: str = "updated_at") -> DataFrame:
+    """Streaming aggregation: key -> set of (version, delivery batch, contributed values)."""
+    tagged = log.select(
+        key,
+        F.struct(
+            F.col(version).alias("v"),
+            F.current_timestamp().alias("delivered"),
+            *[F.col(c) for c in contrib_cols],
+        ).alias("ver"),
+    )
+    return tagged.groupBy(key).agg(F.collect_set("ver").alias("versions"))
 
 
-def _follow(contrib_cols: list[str]):
-    columns = ["sign", *contrib_cols]
+def _newest(versions: Column) -> Column:
+    return F.array_max(versions)
 
-    def step(key, batches, state):
-        best_version, best = None, None
-        for pdf in batches:
-            i = int(pdf["_version"].to_numpy().argmax())
-            version = int(pdf["_version"].iat[i])
-            if best_version is None or version > best_version:
-                best_version, best = version, [_plain(pdf[c].iat[i]) for c in contrib_cols]
-        if best is None:
-            return
-        signs, rows = [1], [best]
-        if state.exists:
-            old = state.get
-            if best_version <= old[0]:
-                return
-            signs, rows = [-1, 1], [list(old[1:]), best]
-        state.update((best_version, *best))
-        data = {"sign": signs}
-        for j, c in enumerate(contrib_cols):
-            data[c] = [r[j] for r in rows]
-        yield pd.DataFrame(data, columns=columns)
 
-    return step
+def signed_changes(changed: DataFrame, contrib_cols: list[str]) -> DataFrame:
+    """For the entities a micro-batch touched: rows (sign, *contrib_cols) to add to totals."""
+    versions = F.col("versions")
+    this_batch = F.array_max(F.transform(versions, lambda x: x["delivered"]))
+    before = _newest(F.filter(versions, lambda x: x["delivered"] < this_batch))
+    now = _newest(versions)
 
+    def signed(sign: int, ver: Column) -> Column:
+        return F.struct(F.lit(sign).cast("long").alias("sign"), *[ver[c].alias(c) for c in contrib_cols])
 
-def signed_contributions(log: DataFrame, key: str, contrib_cols: list[str], version: str = "updated_at") -> DataFrame:
-    """Signed contribution rows (sign, *contrib_cols) following each key's current version."""
-    fields = {f.name: f.dataType for f in log.schema.fields}
-    contrib_schema = T.StructType([T.StructField(c, fields[c]) for c in contrib_cols])
-    out_schema = T.StructType([T.StructField("sign", T.LongType()), *contrib_schema.fields])
-    state_schema = T.StructType([T.StructField("_version", T.LongType()), *contrib_schema.fields])
-    prepared = log.select(key, F.unix_micros(F.col(version)).alias("_version"), *contrib_cols)
-    return prepared.groupBy(key).applyInPandasWithState(
-        _follow(contrib_cols), out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    rows = (
+        F.when(before.isNull(), F.array(signed(1, now)))
+        .when(now["v"] > before["v"], F.array(signed(-1, before), signed(1, now)))
     )
+    return changed.select(F.explode(rows).alias("r")).select("r.*")
