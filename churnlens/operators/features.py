@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.numeric import age_days, utc_day_start
 from churnlens.operators import enrichment, joins, rollups, versions
 from churnlens.schemas import FEATURE_COLUMNS, MODEL_INPUTS, UNSCORED
+from churnlens.session import cut_lineage
 
 
 def base_features(
@@ -58,14 +59,19 @@ def scored_features(
     as_of: dt.date,
     budget: int = 20,
 ) -> DataFrame:
-    """Feature rows from the raw logs, scored from recorded replies, keeping the helper columns."""
+    """Feature rows from the raw logs, scored from recorded replies, keeping the helper columns.
+
+    The unscored rows are materialised once: the budget pick and the final rows
+    both read them, and recomputing the change-log versions for each would double
+    the heaviest part of the plan.
+    """
     base = base_features(
         customers,
         versions.current_subscriptions(subscriptions),
         versions.current_invoices(invoices),
         as_of,
     )
-    return enrichment.score_from_recorded(base, risk_replies, budget)
+    return enrichment.score_from_recorded(cut_lineage(base), risk_replies, budget)
 
 
 def feature_table(scored: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from churnlens.functions.numeric import failure_rate
 
 def join_subscriptions(customers: DataFrame, current_subscriptions: DataFrame) -> DataFrame:
     """Pairs of a customer and each of its current subscriptions; customers without one drop out."""
-    people = customers.select("customer_id", "name").dropDuplicates(["customer_id"])
+    people = customers.select("customer_id", "name").distinct()
     subs = current_subscriptions.select(
         "customer_id", "subscription_id", "plan_amount", "created_at", "is_churned"
     )

@@ -33,6 +33,9 @@ FEATURES_PER_SPLIT = "2"  # floor(sqrt(6)) inputs considered at each split
 MAX_BINS = 128
 TEST_SHARE = 0.2
 TRAINING_PARTITIONS = 16
+# Memory for split statistics per pass, and caching of each row's node: fewer
+# passes over the training rows, the same trees.
+TREE_MEMORY_MB = 1024
 
 _SCORE_INPUT = "llm_risk_score_input"
 _SCORE_FILLED = "llm_risk_score_filled"
@@ -152,6 +155,8 @@ def fit_forest(train_rows: DataFrame, fill: float, trees: int = TREES, seed: int
         probabilityCol="probability_vec",
         rawPredictionCol="raw_prediction_vec",
         predictionCol="forest_prediction",
+        maxMemoryInMB=TREE_MEMORY_MB,
+        cacheNodeIds=True,
     ).fit(prepared)
     return PipelineModel(stages=[*pre.stages, forest])
 

@@ -103,7 +103,7 @@ def churn_rate_by_plan(current_subscriptions: DataFrame) -> DataFrame:
 
 def churn_rate_by_city(subscription_pairs: DataFrame, customers: DataFrame) -> DataFrame:
     """Churn per city, spelling variants of a city (case, outer spaces) counted as one."""
-    cities = customers.select("customer_id", "city").dropDuplicates(["customer_id"])
+    cities = customers.select("customer_id", "city").distinct()
     city = F.lower(F.regexp_replace(F.col("city"), r"^\s+|\s+$", "")).alias("city")
     return (
         subscription_pairs.join(cities, "customer_id", "inner")
@@ -161,7 +161,7 @@ def top_paying_customers(rollup: DataFrame, customers: DataFrame, k: int = 10) -
     names = (
         customers.select("customer_id", "name")
         .join(F.broadcast(top.select("customer_id")), "customer_id", "left_semi")
-        .dropDuplicates(["customer_id"])
+        .distinct()
     )
     named = top.join(F.broadcast(names), "customer_id", "left")
     rank = F.row_number().over(Window.orderBy(F.col("total_paid").desc(), F.col("customer_id").asc()))

@@ -43,8 +43,12 @@ def as_of_versions(log: DataFrame, key: str, cutoff, version: str = "updated_at"
 
 
 def invoice_status_changes(invoices: DataFrame) -> DataFrame:
-    """Invoices with two or more distinct versions, first and current status side by side."""
-    versions = invoices.dropDuplicates(["invoice_id", "updated_at"])
+    """Invoices with two or more distinct versions, first and current status side by side.
+
+    Rows equal in (invoice_id, updated_at) are copies, so whole-row distinct leaves
+    one row per version.
+    """
+    versions = invoices.distinct()
     return (
         versions.groupBy("invoice_id")
         .agg(

@@ -48,7 +48,7 @@ def train(rows: DataFrame, test_share: float = model.TEST_SHARE, seed: int = mod
     The fill value for unscored rows is the mean score over all rows (the neutral
     score if none), stored inside the model.
     """
-    split = cut_lineage(model.split_rows(rows, test_share, seed))
+    split = model.split_rows(cut_lineage(rows), test_share, seed)
     fill = model.fill_value(split)
     sizes = split.agg(F.count_if(~F.col("is_test")).alias("train"), F.count_if("is_test").alias("test")).first()
     fitted = model.fit_forest(split.where(~F.col("is_test")), fill, trees, seed, max_depth)
@@ -72,7 +72,7 @@ def trained_model(spark: SparkSession, source_dir: str, as_of: dt.date = EXPORT_
 def train_test_split(spark: SparkSession, source_dir: str, test_share: float = model.TEST_SHARE,
                      seed: int = model.SEED) -> DataFrame:
     """Which feature rows are held out: exactly ceil(share * n), chosen by a seeded hash."""
-    rows = common.scored_features(spark, source_dir).select("subscription_id", "customer_id")
+    rows = cut_lineage(common.scored_features(spark, source_dir).select("subscription_id", "customer_id"))
     return model.split_rows(rows, test_share, seed).select("subscription_id", "customer_id", "is_test")
 
 

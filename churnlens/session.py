@@ -28,24 +28,21 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint()`` at the shared folder when it is not set yet."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(spark))
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/churnlens/{job}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df):
-    """Materialise ``df`` reliably in the checkpoint folder and continue from it.
+    """Materialise ``df`` once as Parquet in the shared folder and continue from the files.
 
     Used where a plan is read several times or where recomputation must give the
-    same rows (for example after a range sort that numbers rows).  Survives the
-    loss of executors, unlike a local checkpoint.
+    same rows (for example after a range sort that numbers rows).  The plan runs
+    once (an RDD checkpoint of an unpersisted plan would run it twice), the files
+    are columnar and compressed, and they survive the loss of executors, unlike a
+    local checkpoint.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/churnlens/lineage/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
