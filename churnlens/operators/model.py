@@ -32,7 +32,11 @@ MAX_DEPTH = 10
 FEATURES_PER_SPLIT = "2"  # floor(sqrt(6)) inputs considered at each split
 MAX_BINS = 128
 TEST_SHARE = 0.2
+# Training rows are spread over at least this many partitions, and one more per
+# ROWS_PER_PARTITION rows: a count that follows the data, not the cluster, so the
+# same input always gives the same trees.
 TRAINING_PARTITIONS = 16
+ROWS_PER_PARTITION = 250_000
 # Memory for split statistics per pass, and caching of each row's node: fewer
 # passes over the training rows, the same trees.
 TREE_MEMORY_MB = 1024
@@ -133,10 +137,19 @@ def _preprocessing(spark: SparkSession, fill: float) -> list:
     return [cast, imputer, assembler]
 
 
+def training_partitions(rows: int) -> int:
+    return max(TRAINING_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
+
+
 def fit_forest(train_rows: DataFrame, fill: float, trees: int = TREES, seed: int = SEED,
-               max_depth: int = MAX_DEPTH, partitions: int = TRAINING_PARTITIONS) -> PipelineModel:
-    """Fit preprocessing + random forest on the training rows (label is_churned)."""
+               max_depth: int = MAX_DEPTH, partitions: int | None = None) -> PipelineModel:
+    """Fit preprocessing + random forest on the training rows (label is_churned).
+
+    ``partitions`` defaults to a count derived from the number of training rows.
+    """
     spark = train_rows.sparkSession
+    if partitions is None:
+        partitions = training_partitions(train_rows.count())
     pre = PipelineModel(stages=_preprocessing(spark, fill))
     canonical = (
         train_rows.repartition(partitions, "subscription_id")

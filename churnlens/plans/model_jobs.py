@@ -51,7 +51,8 @@ def train(rows: DataFrame, test_share: float = model.TEST_SHARE, seed: int = mod
     split = model.split_rows(cut_lineage(rows), test_share, seed)
     fill = model.fill_value(split)
     sizes = split.agg(F.count_if(~F.col("is_test")).alias("train"), F.count_if("is_test").alias("test")).first()
-    fitted = model.fit_forest(split.where(~F.col("is_test")), fill, trees, seed, max_depth)
+    fitted = model.fit_forest(split.where(~F.col("is_test")), fill, trees, seed, max_depth,
+                              partitions=model.training_partitions(int(sizes["train"])))
     return TrainedModel(fitted, fill, split, int(sizes["train"]), int(sizes["test"]))
 
 
