@@ -155,6 +155,16 @@ def signup_cohort_churn(current_subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def churned_revenue_by_month(current_subscriptions: DataFrame) -> DataFrame:
+    """Per month of the cancellation day: cancelled subscriptions and their recurring plan amount."""
+    cancelled = current_subscriptions.where(normalized_status("status") == F.lit("cancelled"))
+    return cancelled.groupBy(month_start("current_period_end").alias("month")).agg(
+        F.count("*").alias("cancellations"),
+        F.sum("plan_amount").cast("long").alias("lost_plan_amount"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
 def top_paying_customers(rollup: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with the largest total paid (ties by id), named where known."""
     top = rollup.orderBy(F.col("total_paid").desc(), F.col("customer_id").asc()).limit(int(k))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions.numeric import month_start
+
 
 def latest_versions(log: DataFrame, key: str, version: str = "updated_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
@@ -69,3 +71,27 @@ def invoice_status_changes(invoices: DataFrame) -> DataFrame:
             "last_at",
         )
     )
+
+
+def dunning_recovery(invoices: DataFrame) -> DataFrame:
+    """Per invoice month: invoices whose first version failed, and how many were collected later.
+
+    An invoice counts when its earliest version has status exactly 'failed'; it is
+    recovered when its current version has status exactly 'paid'.
+    """
+    per_invoice = (
+        invoices.distinct()
+        .groupBy("invoice_id")
+        .agg(
+            F.min_by("status", "updated_at").alias("first_status"),
+            F.max_by(F.struct("status", "amount_paid", "created_at"), "updated_at").alias("now"),
+        )
+        .where(F.col("first_status") == F.lit("failed"))
+    )
+    recovered = F.col("now.status") == F.lit("paid")
+    return per_invoice.groupBy(month_start("now.created_at").alias("month")).agg(
+        F.count("*").alias("failed_first"),
+        F.count_if(recovered).alias("recovered"),
+        F.coalesce(F.sum(F.when(recovered, F.col("now.amount_paid"))), F.lit(0)).cast("long").alias("recovered_amount"),
+        (F.count_if(recovered) / F.count("*")).alias("recovery_rate"),
+    )

@@ -59,6 +59,24 @@ INVOICE_STATUS_CHANGES_SQL = """
     FROM (SELECT DISTINCT * FROM invoices)
     GROUP BY invoice_id HAVING count(*) >= 2"""
 
+def dunning_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per invoice month: invoices that first failed, how many were collected later, and how much."""
+    return versions.dunning_recovery(common.tables(spark, source_dir).invoices)
+
+
+DUNNING_RECOVERY_SQL = """
+    WITH inv AS (
+        SELECT invoice_id,
+               arg_min({'v': status}, updated_at).v AS first_status,
+               arg_max({'s': status, 'p': amount_paid, 'c': created_at}, updated_at) AS now
+        FROM (SELECT DISTINCT * FROM invoices) GROUP BY invoice_id)
+    SELECT date_trunc('month', now.c)::DATE AS month,
+           count(*)::BIGINT AS failed_first,
+           count(*) FILTER (WHERE now.s = 'paid')::BIGINT AS recovered,
+           coalesce(sum(now.p) FILTER (WHERE now.s = 'paid'), 0)::BIGINT AS recovered_amount,
+           (count(*) FILTER (WHERE now.s = 'paid'))::DOUBLE / count(*) AS recovery_rate
+    FROM inv WHERE first_status = 'failed' GROUP BY 1"""
+
 # --- counts ------------------------------------------------------------------------------------
 
 
@@ -243,6 +261,18 @@ CHURN_RATE_BY_PLAN_SQL = f"""
     FROM ({CURRENT_SUBSCRIPTIONS}) GROUP BY plan"""
 
 
+def churned_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of cancellation: cancelled current subscriptions and the plan amount lost."""
+    return profiles.churned_revenue_by_month(common.current_subscriptions(spark, source_dir))
+
+
+CHURNED_REVENUE_BY_MONTH_SQL = f"""
+    SELECT date_trunc('month', current_period_end)::DATE AS month, count(*)::BIGINT AS cancellations,
+           sum(plan_amount)::BIGINT AS lost_plan_amount, count(DISTINCT customer_id)::BIGINT AS customers
+    FROM ({CURRENT_SUBSCRIPTIONS})
+    WHERE lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) = 'cancelled' GROUP BY 1"""
+
+
 def join_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer with each of its current subscriptions."""
     t = common.tables(spark, source_dir)
