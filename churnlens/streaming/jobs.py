@@ -17,7 +17,7 @@ from churnlens.functions.numeric import month_start
 from churnlens.operators.rollups import is_failed
 from churnlens.session import new_run_dir
 from churnlens.streaming.sources import stream_table
-from churnlens.streaming.upserts import read_current, sum_deltas, upsert_sink
+from churnlens.streaming.upserts import SUM, read_current, sum_deltas, upsert_sink
 from churnlens.streaming.versions import signed_changes, version_sets
 
 
@@ -67,9 +67,11 @@ def _parse_latest(batch: DataFrame) -> DataFrame:
 
 
 def run_llm_scores(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                   max_files_per_trigger: int | None = None, trigger: dict | None = None):
+                   max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                   compact_every: int = 50):
     replies = stream_table(spark, source_dir, "risk_replies", max_files_per_trigger)
-    return _run(latest_scores_stream(replies), upsert_sink(table_dir, _parse_latest), checkpoint_dir, trigger)
+    sink = upsert_sink(table_dir, ["customer_id"], LLM_SCORE_SCHEMA, prepare=_parse_latest, compact_every=compact_every)
+    return _run(latest_scores_stream(replies), sink, checkpoint_dir, trigger)
 
 
 def streaming_llm_scores(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,10 +119,11 @@ def rollup_deltas(changed_invoices: DataFrame) -> DataFrame:
 
 
 def run_invoice_rollup(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int | None = None, trigger: dict | None = None):
+                       max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                       compact_every: int = 50):
     invoices = stream_table(spark, source_dir, "invoices", max_files_per_trigger)
-    return _run(invoice_versions_stream(invoices, ROLLUP_CONTRIBUTIONS),
-                upsert_sink(table_dir, rollup_deltas), checkpoint_dir, trigger)
+    sink = upsert_sink(table_dir, ["customer_id"], ROLLUP_SCHEMA, mode=SUM, prepare=rollup_deltas, compact_every=compact_every)
+    return _run(invoice_versions_stream(invoices, ROLLUP_CONTRIBUTIONS), sink, checkpoint_dir, trigger)
 
 
 def current_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -161,10 +164,11 @@ def monthly_deltas(changed_invoices: DataFrame) -> DataFrame:
 
 
 def run_monthly_billing(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int | None = None, trigger: dict | None = None):
+                        max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                        compact_every: int = 50):
     invoices = stream_table(spark, source_dir, "invoices", max_files_per_trigger)
-    return _run(invoice_versions_stream(invoices, MONTHLY_CONTRIBUTIONS),
-                upsert_sink(table_dir, monthly_deltas), checkpoint_dir, trigger)
+    sink = upsert_sink(table_dir, ["month"], MONTHLY_SCHEMA, mode=SUM, prepare=monthly_deltas, compact_every=compact_every)
+    return _run(invoice_versions_stream(invoices, MONTHLY_CONTRIBUTIONS), sink, checkpoint_dir, trigger)
 
 
 def current_monthly(spark: SparkSession, table_dir: str) -> DataFrame:

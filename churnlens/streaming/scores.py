@@ -29,9 +29,16 @@ from churnlens.plans.model_jobs import trained_model
 from churnlens.schemas import FALLBACK_SCORE, UNSCORED
 from churnlens.session import new_run_dir
 from churnlens.sources import load_billing_tables
-from churnlens.streaming.jobs import ROLLUP_CONTRIBUTIONS, _run, current_rollup, invoice_versions_stream, rollup_deltas
+from churnlens.streaming.jobs import (
+    ROLLUP_CONTRIBUTIONS,
+    ROLLUP_SCHEMA,
+    _run,
+    current_rollup,
+    invoice_versions_stream,
+    rollup_deltas,
+)
 from churnlens.streaming.sources import stream_table
-from churnlens.streaming.upserts import read_current, upsert_batch
+from churnlens.streaming.upserts import SUM, compact, read_current, upsert_batch
 
 _KEY = ["subscription_id"]
 
@@ -54,7 +61,7 @@ class ScoreSink:
     """``foreachBatch`` target that keeps the score table in step with the rollup stream."""
 
     def __init__(self, spark: SparkSession, fitted: PipelineModel, customers: DataFrame, subscriptions: DataFrame,
-                 risk_replies: DataFrame, out_dir: str, as_of: dt.date, budget: int):
+                 risk_replies: DataFrame, out_dir: str, as_of: dt.date, budget: int, compact_every: int = 50):
         self.model = fitted
         self.pairs = joins.join_subscriptions(customers, versions.current_subscriptions(subscriptions)).cache()
         self.replies = risk_replies
@@ -62,6 +69,7 @@ class ScoreSink:
         self.as_of = as_of
         self.budget = budget
         self.spark = spark
+        self.compact_every = compact_every
 
     def _previous_picks(self):
         try:
@@ -112,6 +120,10 @@ class ScoreSink:
             "slot int, customer_id string, subscription_id string, score int, status string",
         )
         upsert_batch(slots, f"{self.out}/picks", batch_id)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            compact(spark, f"{self.out}/rollup", ["customer_id"], ROLLUP_SCHEMA, batch_id, SUM)
+            compact(spark, f"{self.out}/scores", _KEY, live.schema, batch_id)
+            compact(spark, f"{self.out}/picks", ["slot"], slots.schema, batch_id)
 
 
 def current_scores(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -119,11 +131,12 @@ def current_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_churn_scores(spark: SparkSession, source_dir: str, model_path: str, out_dir: str, as_of: dt.date,
-                     budget: int = 20, max_files_per_trigger: int | None = None, trigger: dict | None = None):
+                     budget: int = 20, max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                     compact_every: int = 50):
     """Stream the invoice log and keep ``out_dir/scores`` current; the model is loaded once."""
     t = load_billing_tables(spark, source_dir)
     sink = ScoreSink(spark, model.load_model(model_path), t.customers, t.subscriptions, t.risk_replies,
-                     out_dir, as_of, budget)
+                     out_dir, as_of, budget, compact_every)
     invoices = stream_table(spark, source_dir, "invoices", max_files_per_trigger)
     return _run(invoice_versions_stream(invoices, ROLLUP_CONTRIBUTIONS), sink, f"{out_dir}/checkpoint", trigger)
 

@@ -58,12 +58,12 @@ def test_invoice_rollup_and_months_survive_a_restart(spark, scratch):
     chunks = [LOG[0:2], LOG[2:5], LOG[5:6], LOG[6:9], LOG[9:12], LOG[12:]]
     _write_files(folder, chunks[:3], 0)
     out = f"{scratch}/out"
-    jobs.run_invoice_rollup(spark, src, f"{out}/r", f"{out}/rc", max_files_per_trigger=1)
+    jobs.run_invoice_rollup(spark, src, f"{out}/r", f"{out}/rc", max_files_per_trigger=1, compact_every=2)
     jobs.run_monthly_billing(spark, src, f"{out}/m", f"{out}/mc", max_files_per_trigger=2)
     _write_files(folder, chunks[3:], 3)  # more of the log lands while the jobs are stopped
-    jobs.run_invoice_rollup(spark, src, f"{out}/r", f"{out}/rc", max_files_per_trigger=1)
+    jobs.run_invoice_rollup(spark, src, f"{out}/r", f"{out}/rc", max_files_per_trigger=1, compact_every=2)
     jobs.run_invoice_rollup(spark, src, f"{out}/r", f"{out}/rc", max_files_per_trigger=1)  # nothing new
-    jobs.run_monthly_billing(spark, src, f"{out}/m", f"{out}/mc", max_files_per_trigger=2)
+    jobs.run_monthly_billing(spark, src, f"{out}/m", f"{out}/mc", max_files_per_trigger=2, compact_every=1)
 
     current = versions.current_invoices(_batch_df(spark))
     want = rollups.customer_rollup(current).select("customer_id", "total_invoices", "total_paid", "failed_invoices")
@@ -74,6 +74,7 @@ def test_invoice_rollup_and_months_survive_a_restart(spark, scratch):
     want_m = rollups.monthly_billing_totals(current).drop("paying_customers")
     got_m = jobs.current_monthly(spark, f"{out}/m")
     assert sorted(got_m.collect()) == sorted(want_m.collect())
+    assert os.path.isdir(f"{out}/r/_snapshots/upto=4") and os.path.isdir(f"{out}/m/_snapshots/upto=2")
 
 
 def test_latest_scores_stream_equals_batch(spark, scratch):
@@ -94,8 +95,8 @@ def test_latest_scores_stream_equals_batch(spark, scratch):
     for k, chunk in enumerate([rows[:2], rows[2:3], rows[3:]]):
         pq.write_table(pa.Table.from_pandas(pd.DataFrame(chunk, columns=schema.names), schema=schema,
                                             preserve_index=False), f"{folder}/part-{k}.parquet")
-    jobs.run_llm_scores(spark, src, f"{scratch}/t", f"{scratch}/c", max_files_per_trigger=1)
-    got = read_current(spark, f"{scratch}/t", ["customer_id"]).select(*jobs.LLM_SCORE_COLUMNS)
+    jobs.run_llm_scores(spark, src, f"{scratch}/t", f"{scratch}/c", max_files_per_trigger=1, compact_every=1)
+    got = read_current(spark, f"{scratch}/t", ["customer_id"], jobs.LLM_SCORE_SCHEMA).select(*jobs.LLM_SCORE_COLUMNS)
     want = enrichment.latest_replies(spark.createDataFrame(rows, schemas.RISK_REPLIES))
     assert sorted(got.collect()) == sorted(want.collect())
     by = {r["customer_id"]: r for r in got.collect()}
