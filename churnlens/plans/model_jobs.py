@@ -8,6 +8,7 @@ the jobs that need it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -19,10 +20,10 @@ from churnlens import schemas
 from churnlens.operators import enrichment, evaluation, features, model, profiles, scoring, versions
 from churnlens.plans import common
 from churnlens.plans.common import EXPORT_DAY, LLM_BUDGET
-from churnlens.plans.storage_jobs import ingest_billing
+from churnlens.plans.storage_jobs import attach_stored, ingest_billing
 from churnlens.session import cut_lineage, new_run_dir
 from churnlens.sources import csv as csv_io
-from churnlens.sources.catalog import replace_table
+from churnlens.sources.catalog import ensure_database, replace_table
 
 KEYED_FEATURE_COLUMNS = ["subscription_id", *schemas.FEATURE_COLUMNS]
 
@@ -217,17 +218,23 @@ def churn_scoring_run(spark: SparkSession, source_dir: str, run_dir: str | None
 
     Each stage reads what the previous stage stored and records its completion;
     rerunning with the same ``run_dir`` skips completed stages, so a run that
-    failed part-way restarts from the last stored output.  Returns the scores.
+    failed part-way restarts from the last stored output.  The run's tables live
+    in their own database, with the change logs bucketed by entity id so the
+    feature stage finds current versions without shuffling them.  Returns the
+    scores.
     """
     run = run_dir or new_run_dir(spark, "churn_scoring_run")
+    database = "churnlens_run_" + hashlib.sha1(run.encode("utf-8")).hexdigest()[:16]
+    ensure_database(spark, database, f"{run}/catalog")
+    tables_dir = f"{run}/tables"
     if not _stage_done(spark, run, "ingest"):
         exports = {name: f"{source_dir.rstrip('/')}/{name}.parquet" for name in ("customers", "subscriptions", "invoices")}
-        ingest_billing(spark, exports, f"{run}/tables", fmt="parquet").write.mode("overwrite").parquet(
+        ingest_billing(spark, exports, tables_dir, fmt="parquet", database=database).write.mode("overwrite").parquet(
             f"{run}/load_report"
         )
         _mark_done(spark, run, "ingest")
     if not _stage_done(spark, run, "features"):
-        stored = {n: spark.read.parquet(f"{run}/tables/{n}") for n in ("customers", "subscriptions", "invoices")}
+        stored = {n: attach_stored(spark, n, tables_dir, database) for n in ("customers", "subscriptions", "invoices")}
         replies = common.tables(spark, source_dir).risk_replies
         base = features.base_features(
             stored["customers"],
@@ -235,8 +242,8 @@ def churn_scoring_run(spark: SparkSession, source_dir: str, run_dir: str | None
             versions.current_invoices(stored["invoices"]),
             as_of,
         )
-        keyed = enrichment.score_from_recorded(base, replies, budget).select(*KEYED_FEATURE_COLUMNS)
-        table = replace_table(keyed, "features", f"{run}/features")
+        keyed = enrichment.score_from_recorded(cut_lineage(base), replies, budget).select(*KEYED_FEATURE_COLUMNS)
+        table = replace_table(keyed, f"`{database}`.`features`", f"{run}/features")
         csv_io.write_csv(table.select(*schemas.FEATURE_COLUMNS), f"{run}/features_csv",
                          order_by=features.first_rows_order())
         _mark_done(spark, run, "features")

@@ -10,9 +10,15 @@ from churnlens.operators import features
 from churnlens.plans import common
 from churnlens.session import new_run_dir
 from churnlens.sources import csv as csv_io
-from churnlens.sources.catalog import query_table, replace_table
+from churnlens.sources.catalog import attach_table, query_table, replace_table
 
 INGESTED = ("customers", "subscriptions", "invoices")
+# Change logs are stored bucketed by their entity id and sorted by version, so the
+# latest version of each entity is found without another shuffle.
+BUCKETING = {
+    "subscriptions": (["subscription_id"], ["subscription_id", "updated_at"]),
+    "invoices": (["invoice_id"], ["invoice_id", "updated_at"]),
+}
 
 
 def read_export(spark: SparkSession, path: str, table: str, fmt: str = "csv") -> DataFrame:
@@ -23,18 +29,34 @@ def read_export(spark: SparkSession, path: str, table: str, fmt: str = "csv") ->
     return spark.read.schema(schema).parquet(path)
 
 
-def ingest_billing(spark: SparkSession, exports: dict[str, str], output_dir: str, fmt: str = "csv") -> DataFrame:
+def stored_table_name(name: str, database: str | None = None) -> str:
+    return f"`{database}`.`{name}`" if database else name
+
+
+def attach_stored(spark: SparkSession, name: str, output_dir: str, database: str | None = None,
+                  buckets: int | None = None) -> DataFrame:
+    """A stored billing table, registered again from its files if this session lacks it."""
+    bucket_by, sort_by = BUCKETING.get(name, (None, None))
+    return attach_table(spark, stored_table_name(name, database), f"{output_dir}/{name}", schemas.TABLES[name],
+                        bucket_by, buckets, sort_by)
+
+
+def ingest_billing(spark: SparkSession, exports: dict[str, str], output_dir: str, fmt: str = "csv",
+                   database: str | None = None, buckets: int | None = None) -> DataFrame:
     """Load the customers, subscriptions and invoices exports into stored tables.
 
     ``exports`` maps each table name to its export path.  Each table is replaced
     whole (a rerun never appends) and keeps every input row, copies and versions
-    included.  Returns the load report: one row for customers (status null) and
-    one row per raw status value of subscriptions and of invoices, with row counts.
+    included; the change logs are bucketed by entity id.  Returns the load report:
+    one row for customers (status null) and one row per raw status value of
+    subscriptions and of invoices, with row counts.
     """
     stored = {}
     for name in INGESTED:
         df = read_export(spark, exports[name], name, fmt)
-        stored[name] = replace_table(df, name, f"{output_dir}/{name}")
+        bucket_by, sort_by = BUCKETING.get(name, (None, None))
+        stored[name] = replace_table(df, stored_table_name(name, database), f"{output_dir}/{name}",
+                                     bucket_by, buckets, sort_by)
     report = stored["customers"].agg(F.count("*").alias("row_count")).select(
         F.lit("customers").alias("table_name"), F.lit(None).cast("string").alias("status"), "row_count"
     )

@@ -63,3 +63,28 @@ def test_ingest_reports_raw_statuses_and_reruns_identically(spark, scratch):
                           ("invoices", "paid"): 1, ("invoices", None): 2}
     stored = spark.read.parquet(f"{scratch}/tables/customers").first()
     assert stored["name"] == 'A, "B"'
+
+
+def test_bucketed_table_reattaches_from_its_files(spark, scratch, capsys):
+    from churnlens.operators import versions
+    from churnlens.plans.storage_jobs import attach_stored, ingest_billing
+
+    invs = invoices_df(spark, [("i1", "c1", 1, 0, "failed", "2026-01-01", ts("2026-01-01")),
+                               ("i1", "c1", 1, 1, "paid", "2026-01-01", ts("2026-01-03")),
+                               ("i2", "c2", 1, 1, "paid", "2026-01-02")])
+    cust = spark.createDataFrame([("c1", "A", None, None, None)], schemas.CUSTOMERS)
+    subs = subscriptions_df(spark, [("s1", "c1", "active", 499, "2026-01-01", 0)])
+    paths = {}
+    for name, df in [("customers", cust), ("subscriptions", subs), ("invoices", invs)]:
+        paths[name] = f"{scratch}/exp/{name}"
+        df.write.parquet(paths[name])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS churnlens_io_test LOCATION '{scratch}/catalog'")
+    ingest_billing(spark, paths, f"{scratch}/tables", fmt="parquet", database="churnlens_io_test", buckets=4)
+    spark.sql("DROP TABLE churnlens_io_test.invoices")  # external table: only the registration goes
+    again = attach_stored(spark, "invoices", f"{scratch}/tables", "churnlens_io_test", buckets=4)
+    assert sorted(again.collect()) == sorted(invs.collect())
+    capsys.readouterr()
+    versions.current_invoices(again).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+    assert versions.current_invoices(again).count() == 2
