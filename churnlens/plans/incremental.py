@@ -110,6 +110,31 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: str, subscriptions:
     return True
 
 
+def merge_into_current(spark: SparkSession, table_dir: str, batch_name: str, batch: DataFrame, key: str,
+                       schema) -> DataFrame:
+    """Upsert one batch of a change log into a stored current-version table.
+
+    The table is kept as numbered versions with a ledger, like the feature state:
+    a batch already in the ledger changes nothing, the greater updated_at wins
+    whatever the order of the batches, and a half-written version is redone.
+    """
+    if batch_name not in applied_batches(spark, table_dir):
+        v = _version(spark, table_dir)
+        old = _read(spark, f"{table_dir}/current/v={v}", schema)
+        merged = versions.latest_versions(old.unionByName(batch.select(*old.columns)), key)
+        merged.write.mode("overwrite").parquet(f"{table_dir}/current/v={v + 1}")
+        entry = spark.createDataFrame([(v + 1, batch_name)], "version int, batch string").withColumn(
+            "applied_at", F.current_timestamp()
+        )
+        entry.write.mode("append").parquet(f"{table_dir}/ledger")
+    return current_table(spark, table_dir, schema)
+
+
+def current_table(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The stored current-version table after the last applied batch."""
+    return _read(spark, f"{table_dir}/current/v={_version(spark, table_dir)}", schema)
+
+
 def apply_batches(spark: SparkSession, state_dir: str, batches: list[tuple[str, DataFrame, DataFrame]],
                   customers: DataFrame, risk_replies: DataFrame, as_of: dt.date, budget: int = 20) -> DataFrame:
     """Apply (name, subscriptions, invoices) batches in order, skipping applied ones; return the table."""

@@ -138,7 +138,11 @@ def run_training(spark: SparkSession, feature_rows: DataFrame, output_dir: str,
     ``feature_rows`` are keyed feature rows (subscription_id plus the feature
     columns).  Returns the held-out classification report.
     """
-    fitted = train(feature_rows, **params)
+    return write_training_outputs(spark, train(feature_rows, **params), output_dir)
+
+
+def write_training_outputs(spark: SparkSession, fitted: TrainedModel, output_dir: str) -> DataFrame:
+    """Save the model and write its report, label counts, sizes and importances."""
     model.save_model(fitted.model, f"{output_dir}/model")
     report = evaluate(fitted)
     report.write.mode("overwrite").parquet(f"{output_dir}/report")
@@ -152,11 +156,13 @@ def run_training(spark: SparkSession, feature_rows: DataFrame, output_dir: str,
 
 
 def train_churn_model(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the churn forest on the export's features, evaluate on the held-out fifth, save it."""
+    """Train the churn forest on the export's features, evaluate on the held-out fifth, save it.
+
+    Besides the model, the output folder gets the report, the label counts with
+    the training and test sizes, and the feature importances.
+    """
     out = output_dir or new_run_dir(spark, "train_churn_model")
-    fitted = trained_model(spark, source_dir)
-    model.save_model(fitted.model, f"{out}/model")
-    return evaluate(fitted)
+    return write_training_outputs(spark, trained_model(spark, source_dir), out)
 
 
 def score_rows(fitted_model: PipelineModel, feature_rows: DataFrame, high: float = 70.0,

@@ -11,26 +11,36 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlens import schemas
 from churnlens.functions.numeric import age_days
 from churnlens.operators import enrichment, joins, profiles, quality, rollups, versions
-from churnlens.plans import common
+from churnlens.plans import common, incremental
 from churnlens.plans.common import EXPORT_DAY
 from churnlens.plans.sql import CURRENT_INVOICES, CURRENT_SUBSCRIPTIONS, CUSTOMER_ROLLUP, reply_score, reply_status
+from churnlens.session import new_run_dir
 
 # --- change logs -------------------------------------------------------------------------------
 
 
-def merge_invoice_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The current version of every invoice in the invoice change log."""
-    return common.current_invoices(spark, source_dir)
+def merge_invoice_versions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the current-invoices table from the invoice change log and return it.
+
+    Further batches of the log merge into the same table with
+    ``plans.incremental.merge_into_current(spark, output_dir, name, batch, "invoice_id", schemas.INVOICES)``.
+    """
+    out = output_dir or new_run_dir(spark, "merge_invoice_versions")
+    log = common.tables(spark, source_dir).invoices
+    return incremental.merge_into_current(spark, out, "export", log, "invoice_id", schemas.INVOICES)
 
 
 MERGE_INVOICE_VERSIONS_SQL = CURRENT_INVOICES
 
 
-def merge_subscription_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The current version of every subscription in the subscription change log."""
-    return common.current_subscriptions(spark, source_dir)
+def merge_subscription_versions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the current-subscriptions table from the subscription change log and return it."""
+    out = output_dir or new_run_dir(spark, "merge_subscription_versions")
+    log = common.tables(spark, source_dir).subscriptions
+    return incremental.merge_into_current(spark, out, "export", log, "subscription_id", schemas.SUBSCRIPTIONS)
 
 
 MERGE_SUBSCRIPTION_VERSIONS_SQL = CURRENT_SUBSCRIPTIONS

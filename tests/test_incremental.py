@@ -53,3 +53,17 @@ def test_incremental_equals_full_rebuild_in_any_order_and_after_restart(spark, s
         got = incremental.apply_batches(spark, state, batches + batches[:1], customers, replies, AS_OF, 3)
         assert sorted(got.collect()) == sorted(want.collect())
         assert len(incremental.applied_batches(spark, state)) == 3
+
+
+def test_merging_a_log_in_any_split_and_order_gives_one_table(spark, scratch):
+    from churnlens import schemas
+    from churnlens.operators import versions
+
+    _, _, invs, _ = _logs(spark)
+    want = sorted(versions.current_invoices(invs).collect())
+    parts = [invs.where("updated_at < '2026-02-01'"), invs.where("updated_at >= '2026-02-01'")]
+    for k, order in enumerate(([0, 1], [1, 0], [1, 0, 1])):
+        table = f"{scratch}/t{k}"
+        for i in order:
+            got = incremental.merge_into_current(spark, table, f"p{i}", parts[i], "invoice_id", schemas.INVOICES)
+        assert sorted(got.collect()) == want
