@@ -1,5 +1,7 @@
 """Every job that has reference SQL gives the same rows as DuckDB on the sf0.01 export."""
 
+import os
+
 import pytest
 
 from churnlens.plans import feature_jobs as fj
@@ -66,12 +68,29 @@ def duck(sf001):
     return duck_connection(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    return duck_connection(odd_dir)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, sf001, duck, name):
     job, sql = CASES[name]
     assert compare(job(spark, sf001), duck, sql) == []
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_duck, name):
+    """The same on a small copy of the tables with nulls, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    assert compare(job(spark, odd_dir), odd_duck, sql) == []
+
+
 def test_approximate_payers_within_five_percent(spark, sf001, duck):
     est = {r["month"]: r["paying_customers_est"] for r in rp.approx_distinct_payers_by_month(spark, sf001).collect()}
     exact = {r["month"]: r["paying_customers"] for r in rp.monthly_billing_totals(spark, sf001).collect()}
