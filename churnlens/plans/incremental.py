@@ -1,18 +1,20 @@
-"""Keeping the stored feature table current as change-log batches arrive.
-
-State lives under one folder:
-
-* ``current_subscriptions`` and ``current_invoices``: the latest version of every
-  entity seen so far, stored per applied batch (``v=<n>``);
-* ``features``: the feature table after each applied batch (``v=<n>``);
-* ``ledger``: one row per applied batch, written last, which commits the batch.
-
-Applying a batch merges its rows into the current tables (the greater
-updated_at wins, so any order and any split gives the same result), rebuilds the
-feature rows of the customers the batch touched, keeps the other customers'
-rows, and re-attaches the language-model scores of the budget rows.  A batch
-already in the ledger is skipped; after a stop, :func:`apply_batches` resumes
-from the last committed version, so a half-written batch is simply redone.
+"""Keeping stored tables current as change-log batches arrive, writing only what changed.
+
+State lives under one folder, as keyed tables that are merged on read (see
+``streaming.upserts``): every applied batch ``n`` writes only the rows it
+changed into ``batch_id=<n>`` folders, and a reader takes, per key, the row of
+the greatest batch id up to the last committed batch.
+
+* ``current_subscriptions``, ``current_invoices``: the versions a batch made
+  current (a version wins only with a greater updated_at, so batch order and
+  repeats do not matter);
+* ``features``: refreshed feature rows of the customers a batch touched, rows
+  whose language-model pick changed, and tombstones for rows that disappeared;
+* ``ledger``: one row per applied batch, written last, which commits it.
+
+A batch already in the ledger is skipped.  Reads never look past the last
+committed batch, so a batch interrupted half-way is simply redone on restart.
+Every ``compact_every`` batches the tables are folded into snapshots.
 """
 
 from __future__ import annotations
@@ -26,15 +28,15 @@ from pyspark.sql.utils import AnalysisException
 
 from churnlens import schemas
 from churnlens.operators import enrichment, features, versions
+from churnlens.streaming.upserts import compact, read_table, upsert_batch
 
 _KEYED = ["subscription_id", *schemas.FEATURE_COLUMNS]
-
-
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+_KEYED_SCHEMA = T.StructType(
+    [T.StructField("subscription_id", T.StringType()), *schemas.FEATURES.fields,
+     T.StructField("llm_status", T.StringType()), T.StructField("live", T.BooleanType())]
+)
+_BASE_COLUMNS = ["customer_id", "subscription_id", "name", "plan_amount", "subscription_age_days", "is_churned",
+                 "total_invoices", "total_paid", "payment_failure_rate"]
 
 
 def _ledger(spark: SparkSession, state_dir: str) -> list:
@@ -53,91 +55,129 @@ def _version(spark: SparkSession, state_dir: str) -> int:
     return rows[-1]["version"] if rows else 0
 
 
-_KEYED_SCHEMA = T.StructType([*schemas.FEATURES.fields, T.StructField("subscription_id", T.StringType())])
+def _commit(spark: SparkSession, state_dir: str, version: int, batch: str) -> None:
+    entry = spark.createDataFrame([(version, batch)], "version int, batch string").withColumn(
+        "applied_at", F.current_timestamp()
+    )
+    entry.write.mode("append").parquet(f"{state_dir}/ledger")
+
+
+def _current(spark: SparkSession, table_dir: str, key: str, schema, through: int) -> DataFrame:
+    return read_table(spark, table_dir, [key], schema, through=through)
+
+
+def _winners(spark: SparkSession, table_dir: str, batch: DataFrame, key: str, schema, through: int):
+    """The batch's versions that become current, and the versions they replace."""
+    newest = versions.latest_versions(batch.select(*[f.name for f in schema.fields]), key)
+    keys = batch.select(key).distinct()
+    old = _current(spark, table_dir, key, schema, through).join(keys, key, "left_semi")
+    prior = old.select(key, F.col("updated_at").alias("_old_at"))
+    won = newest.join(prior, key, "left").where(
+        F.col("_old_at").isNull() | (F.col("updated_at") > F.col("_old_at"))
+    ).drop("_old_at")
+    replaced = old.join(won.select(key), key, "left_semi")
+    return won, replaced
+
+
+def merge_into_current(spark: SparkSession, table_dir: str, batch_name: str, batch: DataFrame, key: str,
+                       schema, compact_every: int = 20) -> DataFrame:
+    """Upsert one batch of a change log into a stored current-version table and return the table.
+
+    A batch already in the table's ledger changes nothing; the greater updated_at
+    wins whatever the order of the batches; only the winning versions are written.
+    """
+    v = _version(spark, table_dir)
+    if batch_name not in applied_batches(spark, table_dir):
+        won, _ = _winners(spark, f"{table_dir}/current", batch, key, schema, v)
+        upsert_batch(won, f"{table_dir}/current", v + 1)
+        if compact_every and (v + 1) % compact_every == 0:
+            compact(spark, f"{table_dir}/current", [key], schema, v + 1)
+        _commit(spark, table_dir, v + 1, batch_name)
+        v += 1
+    return _current(spark, f"{table_dir}/current", key, schema, v)
+
+
+def current_table(spark: SparkSession, table_dir: str, key: str, schema) -> DataFrame:
+    """The stored current-version table after the last applied batch."""
+    return _current(spark, f"{table_dir}/current", key, schema, _version(spark, table_dir))
+
+
+def _features(spark: SparkSession, state_dir: str, through: int) -> DataFrame:
+    return read_table(spark, f"{state_dir}/features", ["subscription_id"], _KEYED_SCHEMA, through=through)
 
 
 def stored_features(spark: SparkSession, state_dir: str) -> DataFrame:
     """The feature table as of the last committed batch (nine columns)."""
-    v = _version(spark, state_dir)
-    return _read(spark, f"{state_dir}/features/v={v}", _KEYED_SCHEMA).select(*schemas.FEATURE_COLUMNS)
+    rows = _features(spark, state_dir, _version(spark, state_dir))
+    return rows.where("live").select(*schemas.FEATURE_COLUMNS)
 
 
 def apply_batch(spark: SparkSession, state_dir: str, batch: str, subscriptions: DataFrame, invoices: DataFrame,
-                customers: DataFrame, risk_replies: DataFrame, as_of: dt.date, budget: int = 20) -> bool:
+                customers: DataFrame, risk_replies: DataFrame, as_of: dt.date, budget: int = 20,
+                compact_every: int = 20) -> bool:
     """Merge one batch of subscription and invoice versions; False if it was applied before."""
     if batch in applied_batches(spark, state_dir):
         return False
     v = _version(spark, state_dir)
     nv = v + 1
-    old_subs = _read(spark, f"{state_dir}/current_subscriptions/v={v}", schemas.SUBSCRIPTIONS)
-    old_invs = _read(spark, f"{state_dir}/current_invoices/v={v}", schemas.INVOICES)
-    old_feats = _read(spark, f"{state_dir}/features/v={v}", _KEYED_SCHEMA)
-
-    new_subs = versions.current_subscriptions(old_subs.unionByName(subscriptions.select(*old_subs.columns)))
-    new_invs = versions.current_invoices(old_invs.unionByName(invoices.select(*old_invs.columns)))
-    new_subs.write.mode("overwrite").parquet(f"{state_dir}/current_subscriptions/v={nv}")
-    new_invs.write.mode("overwrite").parquet(f"{state_dir}/current_invoices/v={nv}")
-    subs = spark.read.parquet(f"{state_dir}/current_subscriptions/v={nv}")
-    invs = spark.read.parquet(f"{state_dir}/current_invoices/v={nv}")
-
-    # Customers whose feature rows can change: those named by the batch, and those
-    # that lose an invoice which the batch moved to another customer.
-    moved_from = old_invs.join(invoices.select("invoice_id").distinct(), "invoice_id", "left_semi").select("customer_id")
+    subs_dir, invs_dir = f"{state_dir}/current_subscriptions", f"{state_dir}/current_invoices"
+    new_subs, _ = _winners(spark, subs_dir, subscriptions, "subscription_id", schemas.SUBSCRIPTIONS, v)
+    new_invs, replaced_invs = _winners(spark, invs_dir, invoices, "invoice_id", schemas.INVOICES, v)
+    upsert_batch(new_subs, subs_dir, nv)
+    upsert_batch(new_invs, invs_dir, nv)
+    written_subs = spark.read.parquet(f"{subs_dir}/batch_id={nv}")
+    written_invs = spark.read.parquet(f"{invs_dir}/batch_id={nv}")
+
+    # Customers whose rows can change: those a new version names, and those that
+    # lose an invoice which the batch moved to another customer.
     touched = (
-        subscriptions.select("customer_id")
-        .unionByName(invoices.select("customer_id"))
-        .unionByName(moved_from)
+        written_subs.select("customer_id")
+        .unionByName(written_invs.select("customer_id"))
+        .unionByName(replaced_invs.select("customer_id"))
         .where(F.col("customer_id").isNotNull())
         .distinct()
     )
+    subs_now = _current(spark, subs_dir, "subscription_id", schemas.SUBSCRIPTIONS, nv)
+    invs_now = _current(spark, invs_dir, "invoice_id", schemas.INVOICES, nv)
     fresh = features.base_features(
         customers,
-        subs.join(touched, "customer_id", "left_semi"),
-        invs.join(touched, "customer_id", "left_semi"),
+        subs_now.join(touched, "customer_id", "left_semi"),
+        invs_now.join(touched, "customer_id", "left_semi"),
         as_of,
+    ).select(*_BASE_COLUMNS)
+
+    old = _features(spark, state_dir, v)
+    old_live = old.where("live")
+    kept = old_live.join(touched, "customer_id", "left_anti").select(*_BASE_COLUMNS)
+    everyone = kept.unionByName(fresh)
+    picks = enrichment.pick_rows(everyone.select("customer_id", "subscription_id"), budget)
+    scored_picks = enrichment.score_from_recorded(picks, risk_replies, budget)
+    old_picks = old_live.where(F.col("llm_status") != "skipped").select("subscription_id")
+    # Rows to write: the touched customers' rows, and rows entering or leaving the picks.
+    pick_change = old_picks.unionByName(picks.select("subscription_id")).distinct()
+    changed = fresh.unionByName(kept.join(pick_change, "subscription_id", "left_semi"))
+    rescored = enrichment.attach_scores(changed, scored_picks.select("customer_id", "subscription_id",
+                                                                     F.col("llm_risk_score").alias("score"),
+                                                                     F.col("llm_status").alias("status")))
+    live_rows = rescored.select(*_KEYED, "llm_status", F.lit(True).alias("live"))
+    gone = (
+        old_live.join(touched, "customer_id", "left_semi")
+        .join(fresh.select("subscription_id"), "subscription_id", "left_anti")
+        .select(*_KEYED, "llm_status", F.lit(False).alias("live"))
     )
-    kept = old_feats.join(touched, "customer_id", "left_anti").select(
-        "customer_id", "subscription_id", "name", "plan_amount", "subscription_age_days", "is_churned",
-        "total_invoices", "total_paid", "payment_failure_rate",
-    )
-    merged = kept.unionByName(fresh.drop("failed_invoices"))
-    rescored = enrichment.score_from_recorded(merged, risk_replies, budget).select(*_KEYED)
-    rescored.write.mode("overwrite").parquet(f"{state_dir}/features/v={nv}")
-    entry = spark.createDataFrame([(nv, batch)], "version int, batch string").withColumn(
-        "applied_at", F.current_timestamp()
-    )
-    entry.write.mode("append").parquet(f"{state_dir}/ledger")
+    upsert_batch(live_rows.unionByName(gone), f"{state_dir}/features", nv)
+    if compact_every and nv % compact_every == 0:
+        compact(spark, subs_dir, ["subscription_id"], schemas.SUBSCRIPTIONS, nv)
+        compact(spark, invs_dir, ["invoice_id"], schemas.INVOICES, nv)
+        compact(spark, f"{state_dir}/features", ["subscription_id"], _KEYED_SCHEMA, nv)
+    _commit(spark, state_dir, nv, batch)
     return True
 
 
-def merge_into_current(spark: SparkSession, table_dir: str, batch_name: str, batch: DataFrame, key: str,
-                       schema) -> DataFrame:
-    """Upsert one batch of a change log into a stored current-version table.
-
-    The table is kept as numbered versions with a ledger, like the feature state:
-    a batch already in the ledger changes nothing, the greater updated_at wins
-    whatever the order of the batches, and a half-written version is redone.
-    """
-    if batch_name not in applied_batches(spark, table_dir):
-        v = _version(spark, table_dir)
-        old = _read(spark, f"{table_dir}/current/v={v}", schema)
-        merged = versions.latest_versions(old.unionByName(batch.select(*old.columns)), key)
-        merged.write.mode("overwrite").parquet(f"{table_dir}/current/v={v + 1}")
-        entry = spark.createDataFrame([(v + 1, batch_name)], "version int, batch string").withColumn(
-            "applied_at", F.current_timestamp()
-        )
-        entry.write.mode("append").parquet(f"{table_dir}/ledger")
-    return current_table(spark, table_dir, schema)
-
-
-def current_table(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """The stored current-version table after the last applied batch."""
-    return _read(spark, f"{table_dir}/current/v={_version(spark, table_dir)}", schema)
-
-
 def apply_batches(spark: SparkSession, state_dir: str, batches: list[tuple[str, DataFrame, DataFrame]],
-                  customers: DataFrame, risk_replies: DataFrame, as_of: dt.date, budget: int = 20) -> DataFrame:
+                  customers: DataFrame, risk_replies: DataFrame, as_of: dt.date, budget: int = 20,
+                  compact_every: int = 20) -> DataFrame:
     """Apply (name, subscriptions, invoices) batches in order, skipping applied ones; return the table."""
     for name, subs, invs in batches:
-        apply_batch(spark, state_dir, name, subs, invs, customers, risk_replies, as_of, budget)
+        apply_batch(spark, state_dir, name, subs, invs, customers, risk_replies, as_of, budget, compact_every)
     return stored_features(spark, state_dir)

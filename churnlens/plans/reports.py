@@ -26,7 +26,8 @@ def merge_invoice_versions(spark: SparkSession, source_dir: str, output_dir: str
     """Write the current-invoices table from the invoice change log and return it.
 
     Further batches of the log merge into the same table with
-    ``plans.incremental.merge_into_current(spark, output_dir, name, batch, "invoice_id", schemas.INVOICES)``.
+    ``plans.incremental.merge_into_current(spark, output_dir, name, batch, "invoice_id", schemas.INVOICES)``,
+    which writes only the versions that become current.
     """
     out = output_dir or new_run_dir(spark, "merge_invoice_versions")
     log = common.tables(spark, source_dir).invoices

@@ -29,11 +29,14 @@ def upsert_batch(changes: DataFrame, table_dir: str, batch_id: int) -> None:
     changes.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={int(batch_id)}")
 
 
-def _latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
+def _latest_snapshot(spark: SparkSession, table_dir: str, through: int | None = None) -> int | None:
     try:
-        row = spark.read.parquet(f"{table_dir}/_snapshots").agg(F.max("upto")).first()
+        snaps = spark.read.parquet(f"{table_dir}/_snapshots")
     except AnalysisException:
         return None
+    if through is not None:
+        snaps = snaps.where(F.col("upto") <= through)
+    row = snaps.agg(F.max("upto")).first()
     return None if row is None else row[0]
 
 
@@ -45,16 +48,19 @@ def _fold(rows: DataFrame, key: list[str], mode: str, schema) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "batch_id")
 
 
-def read_table(spark: SparkSession, table_dir: str, key: list[str], schema, mode: str = LATEST) -> DataFrame:
-    """The current rows of a maintained table."""
+def read_table(spark: SparkSession, table_dir: str, key: list[str], schema, mode: str = LATEST,
+               through: int | None = None) -> DataFrame:
+    """The current rows of a maintained table, optionally as of batch ``through``."""
     table_dir = table_dir.rstrip("/")
-    upto = _latest_snapshot(spark, table_dir)
+    upto = _latest_snapshot(spark, table_dir, through)
     try:
         history = spark.read.parquet(table_dir)
     except AnalysisException:
         history = None
     parts = []
     if history is not None:
+        if through is not None:
+            history = history.where(F.col("batch_id") <= through)
         recent = history if upto is None else history.where(F.col("batch_id") > upto)
         if mode == SUM:
             recent = recent.drop("batch_id")
@@ -75,7 +81,7 @@ def read_table(spark: SparkSession, table_dir: str, key: list[str], schema, mode
 def compact(spark: SparkSession, table_dir: str, key: list[str], schema, upto: int, mode: str = LATEST) -> None:
     """Fold everything up to micro-batch ``upto`` into one snapshot folder."""
     table_dir = table_dir.rstrip("/")
-    current = read_table(spark, table_dir, key, schema, mode)
+    current = read_table(spark, table_dir, key, schema, mode, through=upto)
     current.write.mode("overwrite").parquet(f"{table_dir}/_snapshots/upto={int(upto)}")
 
 

@@ -48,9 +48,10 @@ def test_incremental_equals_full_rebuild_in_any_order_and_after_restart(spark, s
     for order in ([0, 1, 2], [2, 0, 1]):
         state = f"{scratch}/state{order[0]}"
         batches = _batches(subs, invs, order)
-        incremental.apply_batches(spark, state, batches[:2], customers, replies, AS_OF, 3)
+        incremental.apply_batches(spark, state, batches[:2], customers, replies, AS_OF, 3, compact_every=2)
         # stopped here; a restart replays the whole list, including applied batches
-        got = incremental.apply_batches(spark, state, batches + batches[:1], customers, replies, AS_OF, 3)
+        got = incremental.apply_batches(spark, state, batches + batches[:1], customers, replies, AS_OF, 3,
+                                        compact_every=2)
         assert sorted(got.collect()) == sorted(want.collect())
         assert len(incremental.applied_batches(spark, state)) == 3
 
@@ -65,5 +66,6 @@ def test_merging_a_log_in_any_split_and_order_gives_one_table(spark, scratch):
     for k, order in enumerate(([0, 1], [1, 0], [1, 0, 1])):
         table = f"{scratch}/t{k}"
         for i in order:
-            got = incremental.merge_into_current(spark, table, f"p{i}", parts[i], "invoice_id", schemas.INVOICES)
+            got = incremental.merge_into_current(spark, table, f"p{i}", parts[i], "invoice_id", schemas.INVOICES,
+                                                 compact_every=2)
         assert sorted(got.collect()) == want
