@@ -8,7 +8,7 @@ appears with 0 and no join against a category table is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.numeric import days_between, month_start, normalized_status
@@ -101,12 +101,17 @@ def churn_rate_by_plan(current_subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def churn_rate_by_city(subscription_pairs: DataFrame, customers: DataFrame) -> DataFrame:
-    """Churn per city, spelling variants of a city (case, outer spaces) counted as one."""
+def churn_rate_by_city(current_subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Churn per city over (customer, current subscription) pairs, spelling variants of a city as one.
+
+    Only customers that have a customers row count, as in the feature join; the
+    customers table is read once, for its ids and cities.
+    """
     cities = customers.select("customer_id", "city").distinct()
     city = F.lower(F.regexp_replace(F.col("city"), r"^\s+|\s+$", "")).alias("city")
     return (
-        subscription_pairs.join(cities, "customer_id", "inner")
+        current_subscriptions.select("customer_id", "is_churned")
+        .join(cities, "customer_id", "inner")
         .groupBy(city)
         .agg(
             F.count_distinct("customer_id").alias("customers"),
@@ -117,6 +122,66 @@ def churn_rate_by_city(subscription_pairs: DataFrame, customers: DataFrame) -> D
     )
 
 
+TENURE_BANDS = [30, 90, 180, 365, 730]
+
+
+def _band_label(col: Column, bounds: list, fmt) -> Column:
+    expr = None
+    low = None
+    for high in bounds:
+        label = fmt(low, high)
+        cond = col <= high
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+        low = high
+    return expr.otherwise(F.lit(fmt(low, None)))
+
+
+def churn_by_tenure(subscription_ages: DataFrame, bounds: list = TENURE_BANDS) -> DataFrame:
+    """Churn per tenure band (days up to each bound, the last band open-ended)."""
+    def fmt(low, high):
+        if low is None:
+            return f"..{high}"
+        return f"{low + 1}..{high}" if high is not None else f"{low + 1}.."
+
+    age = F.col("subscription_age_days")
+    band = _band_label(age, bounds, fmt)
+    order = F.when(age <= bounds[0], 0)
+    for i, b in enumerate(bounds[1:], start=1):
+        order = order.when(age <= b, i)
+    order = order.otherwise(len(bounds))
+    return (
+        subscription_ages.groupBy(order.alias("band_order"), band.alias("tenure_band"))
+        .agg(
+            F.count("*").alias("subscriptions"),
+            F.count_if(F.col("is_churned") == 1).alias("churned"),
+        )
+        .withColumn("churn_rate", F.col("churned") / F.col("subscriptions"))
+    )
+
+
+FAILURE_BANDS = [0.0, 0.1, 0.25, 0.5]
+
+
+def churn_by_failure_rate(features: DataFrame, bounds: list = FAILURE_BANDS) -> DataFrame:
+    """Churn per payment-failure-rate band of the feature rows: the model's main signal, in plain numbers."""
+    def fmt(low, high):
+        if low is None:
+            return f"<={high}"
+        return f"{low}-{high}" if high is not None else f">{low}"
+
+    rate = F.col("payment_failure_rate")
+    band = _band_label(rate, bounds, fmt)
+    return (
+        features.groupBy(band.alias("failure_band"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col("is_churned") == 1).alias("churned"),
+            (F.count_if(F.col("is_churned") == 1) / F.count("*")).alias("churn_rate"),
+            F.avg(F.col("subscription_age_days").cast("double")).alias("mean_tenure_days"),
+        )
+    )
+
+
 def signup_cohort_churn(current_subscriptions: DataFrame) -> DataFrame:
     """Churn by start month, with the lower median days to the end among churned ones.
 

@@ -174,6 +174,21 @@ FEATURE_PROFILE_SQL = "\nUNION ALL\n".join(
 )
 
 
+def churn_by_failure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn per payment-failure-rate band of the feature rows."""
+    return profiles.churn_by_failure_rate(common.feature_rows(spark, source_dir))
+
+
+CHURN_BY_FAILURE_RATE_SQL = f"""
+    SELECT CASE WHEN payment_failure_rate <= 0.0 THEN '<=0.0' WHEN payment_failure_rate <= 0.1 THEN '0.0-0.1'
+                WHEN payment_failure_rate <= 0.25 THEN '0.1-0.25' WHEN payment_failure_rate <= 0.5 THEN '0.25-0.5'
+                ELSE '>0.5' END AS failure_band,
+           count(*)::BIGINT AS rows, count(*) FILTER (WHERE is_churned = 1)::BIGINT AS churned,
+           (count(*) FILTER (WHERE is_churned = 1))::DOUBLE / count(*) AS churn_rate,
+           avg(subscription_age_days)::DOUBLE AS mean_tenure_days
+    FROM ({features_sql()}) GROUP BY 1"""
+
+
 def approx_feature_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate quartiles and 1st/99th percentiles of each model input, in one pass."""
     return profiles.approx_feature_quantiles(impute_llm_score(spark, source_dir))

@@ -314,8 +314,7 @@ JOIN_INVOICE_ROLLUP_SQL = f"""
 def churn_rate_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn per customer city, spelling variants of a city counted as one."""
     t = common.tables(spark, source_dir)
-    pairs = joins.join_subscriptions(t.customers, versions.current_subscriptions(t.subscriptions))
-    return profiles.churn_rate_by_city(pairs, t.customers)
+    return profiles.churn_rate_by_city(versions.current_subscriptions(t.subscriptions), t.customers)
 
 
 CHURN_RATE_BY_CITY_SQL = f"""
@@ -328,6 +327,22 @@ CHURN_RATE_BY_CITY_SQL = f"""
     GROUP BY 1"""
 
 
+def churn_by_tenure(spark: SparkSession, source_dir: str, as_of: dt.date = EXPORT_DAY) -> DataFrame:
+    """Churn per tenure band of the current subscriptions at as_of."""
+    subs = common.current_subscriptions(spark, source_dir)
+    ages = subs.select("is_churned", age_days("created_at", as_of).alias("subscription_age_days"))
+    return profiles.churn_by_tenure(ages).select("tenure_band", "subscriptions", "churned", "churn_rate")
+
+
+CHURN_BY_TENURE_SQL = f"""
+    WITH s AS (SELECT is_churned, (DATE '2026-07-01' - created_at) AS age FROM ({CURRENT_SUBSCRIPTIONS}))
+    SELECT CASE WHEN age <= 30 THEN '..30' WHEN age <= 90 THEN '31..90' WHEN age <= 180 THEN '91..180'
+                WHEN age <= 365 THEN '181..365' WHEN age <= 730 THEN '366..730' ELSE '731..' END AS tenure_band,
+           count(*)::BIGINT AS subscriptions, count(*) FILTER (WHERE is_churned = 1)::BIGINT AS churned,
+           (count(*) FILTER (WHERE is_churned = 1))::DOUBLE / count(*) AS churn_rate
+    FROM s GROUP BY 1"""
+
+
 def signup_cohort_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per start month: subscriptions, churned ones, churn rate and lower median days to the end."""
     return profiles.signup_cohort_churn(common.current_subscriptions(spark, source_dir))
