@@ -146,7 +146,11 @@ class RecordedReplies:
 
 
 def attach_recorded_replies(requests: DataFrame, risk_replies: DataFrame) -> DataFrame:
-    """Add each request's latest recorded reply, looked up for the requested customers only."""
+    """Add each request's latest recorded reply, looked up for the requested customers only.
+
+    ``requests`` are the budget rows picked for the model, a set bounded by the
+    budget, so the requested ids and their replies are broadcast.
+    """
     wanted = requests.select("customer_id").distinct()
     recent = (
         risk_replies.join(F.broadcast(wanted), "customer_id", "left_semi")

@@ -20,6 +20,7 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
     return reader.parquet(path)
