@@ -8,6 +8,8 @@ AS_OF = dt.date(2026, 7, 1)
 
 
 def _logs(spark):
+    # Billing rows made up for the test: a retried payment, a second subscription,
+    # an invoice that moves to another customer, an orphan and a future invoice.
     customers = customers_df(spark, [(f"c{i}", f"N{i}") for i in range(6)])
     subs = subscriptions_df(spark, [
         ("sub_c0", "c0", "active", 499, "2026-01-01", 0, ts("2026-01-01")),

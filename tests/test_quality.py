@@ -5,6 +5,7 @@ from tests.conftest import customers_df, invoices_df, subscriptions_df, ts
 
 
 def test_invoice_rules_in_order(spark):
+    # Rows made up for the test, each breaking one rule (the comment names it).
     customers = customers_df(spark, [("c1", "A")])
     rows = [
         ("i1", None, 10, None, "paid", "2026-01-01"),      # missing_customer
