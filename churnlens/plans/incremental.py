@@ -86,8 +86,9 @@ def merge_into_current(spark: SparkSession, table_dir: str, batch_name: str, bat
     A batch already in the table's ledger changes nothing; the greater updated_at
     wins whatever the order of the batches; only the winning versions are written.
     """
-    v = _version(spark, table_dir)
-    if batch_name not in applied_batches(spark, table_dir):
+    ledger = _ledger(spark, table_dir)
+    v = ledger[-1]["version"] if ledger else 0
+    if batch_name not in {r["batch"] for r in ledger}:
         won, _ = _winners(spark, f"{table_dir}/current", batch, key, schema, v)
         upsert_batch(won, f"{table_dir}/current", v + 1)
         if compact_every and (v + 1) % compact_every == 0:
@@ -116,9 +117,10 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: str, subscriptions:
                 customers: DataFrame, risk_replies: DataFrame, as_of: dt.date, budget: int = 20,
                 compact_every: int = 20) -> bool:
     """Merge one batch of subscription and invoice versions; False if it was applied before."""
-    if batch in applied_batches(spark, state_dir):
+    ledger = _ledger(spark, state_dir)
+    if batch in {r["batch"] for r in ledger}:
         return False
-    v = _version(spark, state_dir)
+    v = ledger[-1]["version"] if ledger else 0
     nv = v + 1
     subs_dir, invs_dir = f"{state_dir}/current_subscriptions", f"{state_dir}/current_invoices"
     new_subs, _ = _winners(spark, subs_dir, subscriptions, "subscription_id", schemas.SUBSCRIPTIONS, v)
