@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from churnlens import schemas
 from churnlens.functions.numeric import age_days, failure_rate
@@ -38,9 +38,16 @@ from churnlens.streaming.jobs import (
     rollup_deltas,
 )
 from churnlens.streaming.sources import stream_table
-from churnlens.streaming.upserts import SUM, compact, read_current, upsert_batch
+from churnlens.streaming.upserts import SUM, compact, read_current, read_table, upsert_batch
 
 _KEY = ["subscription_id"]
+_SLOTS = T.StructType([
+    T.StructField("slot", T.IntegerType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("subscription_id", T.StringType()),
+    T.StructField("score", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+])
 
 
 def _features_for(pairs: DataFrame, rollup: DataFrame, as_of: dt.date) -> DataFrame:
@@ -71,11 +78,11 @@ class ScoreSink:
         self.spark = spark
         self.compact_every = compact_every
 
-    def _previous_picks(self):
-        try:
-            rows = read_current(self.spark, f"{self.out}/picks", ["slot"]).collect()
-        except AnalysisException:
+    def _previous_picks(self, batch_id: int):
+        """The picks as the previous micro-batch left them (a replayed batch ignores its own write)."""
+        if batch_id == 0:
             return None
+        rows = read_table(self.spark, f"{self.out}/picks", ["slot"], _SLOTS, through=batch_id - 1).collect()
         return sorted(
             (r["customer_id"], r["subscription_id"], r["score"], r["status"]) for r in rows if r["subscription_id"]
         )
@@ -94,7 +101,7 @@ class ScoreSink:
         )
         present = [s for _, _, s, _ in pick_rows if s != UNSCORED]
         fill = float(sum(present)) / len(present) if present else float(FALLBACK_SCORE)
-        everything = pick_rows != self._previous_picks()
+        everything = pick_rows != self._previous_picks(batch_id)
 
         touched = changed.select("customer_id").distinct()
         rows = everyone if everything else everyone.join(touched, "customer_id", "left_semi")
@@ -117,13 +124,13 @@ class ScoreSink:
         slots = spark.createDataFrame(
             [(i, *row) for i, row in enumerate(pick_rows)]
             + [(i, None, None, None, None) for i in range(len(pick_rows), self.budget)],
-            "slot int, customer_id string, subscription_id string, score int, status string",
+            _SLOTS,
         )
         upsert_batch(slots, f"{self.out}/picks", batch_id)
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             compact(spark, f"{self.out}/rollup", ["customer_id"], ROLLUP_SCHEMA, batch_id, SUM)
             compact(spark, f"{self.out}/scores", _KEY, live.schema, batch_id)
-            compact(spark, f"{self.out}/picks", ["slot"], slots.schema, batch_id)
+            compact(spark, f"{self.out}/picks", ["slot"], _SLOTS, batch_id)
 
 
 def current_scores(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -109,3 +109,37 @@ def test_replayed_micro_batch_does_not_duplicate(spark, scratch):
     upsert_batch(rows, f"{scratch}/t", 3)
     upsert_batch(rows, f"{scratch}/t", 3)
     assert spark.read.parquet(f"{scratch}/t").count() == 1
+
+
+def test_score_sink_replay_keeps_a_full_rescore(spark, scratch, sf001):
+    """Replaying a micro-batch that changed the picks must rescore every row again."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from churnlens.plans import common, model_jobs
+    from churnlens.sources import load_billing_tables
+    from churnlens.streaming.scores import ScoreSink, current_scores
+
+    fitted = model_jobs.trained_model(spark, sf001)
+    t = load_billing_tables(spark, sf001)
+    sink = ScoreSink(spark, fitted.model, t.customers, t.subscriptions, t.risk_replies, f"{scratch}/s",
+                     dt.date(2026, 7, 1), 20)
+    invoices = common.tables(spark, sf001).invoices.withColumn("failed", F.coalesce(F.col("status") == "failed",
+                                                                                   F.lit(False)))
+    early = invoices.where(F.col("customer_id") < "cust_0000000050").select("invoice_id").distinct()
+    later = invoices.join(early, "invoice_id", "left_semi")
+    first = invoices.join(early, "invoice_id", "left_anti")
+
+    def version_sets(rows, delivered):
+        return rows.groupBy("invoice_id").agg(F.collect_set(F.struct(
+            F.col("updated_at").alias("v"), F.lit(delivered).cast("timestamp").alias("delivered"),
+            "customer_id", "amount_paid", "failed")).alias("versions"))
+
+    sink(version_sets(first, "2026-01-01 00:00:00"), 0)
+    second = version_sets(later, "2026-01-02 00:00:00")
+    sink(second, 1)
+    sink(second, 1)  # the same micro-batch again, as after a failure
+    got = sorted(current_scores(spark, f"{scratch}/s").collect())
+    want = sorted(model_jobs.score_customers(spark, sf001).collect())
+    assert got == want
