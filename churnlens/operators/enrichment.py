@@ -177,6 +177,9 @@ def invoke_model(
 ) -> DataFrame:
     """Send each request's prompt to the model; one output row per request.
 
+    ``client_factory`` is called once per task on the executors; create API
+    clients and read credentials there, never on the driver.
+
     Output columns: ``keep`` + prompt, reply_text, error, requested_at.  A call that
     raises gives a null reply and the error text; it never stops the job.  The
     rate limit is shared out among ``partitions`` concurrent tasks.
