@@ -198,6 +198,14 @@ def score_customers(spark: SparkSession, source_dir: str, output_dir: str | None
     return run_scoring(spark, rows, f"{out}/model", out)
 
 
+def expected_churn_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per plan: still-active subscriptions, their plan amount, expected churners and expected lost amount."""
+    fitted = trained_model(spark, source_dir)
+    probs = model.churn_probability(fitted.model, fitted.rows)
+    plans = common.current_subscriptions(spark, source_dir).select("subscription_id", "plan")
+    return scoring.expected_churn_revenue(probs.join(plans, "subscription_id", "inner"))
+
+
 def risk_band_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Observed churn rate and mean predicted percentage per risk band of the scored rows."""
     return scoring.risk_band_calibration(score_customers(spark, source_dir))

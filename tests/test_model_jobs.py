@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.plans import feature_jobs, model_jobs
+from churnlens.plans import common, feature_jobs, model_jobs
 from churnlens.streaming.scores import streaming_churn_scores
 
 
@@ -70,3 +70,24 @@ def test_scoring_run_resumes_from_stored_stages(spark, sf001, scratch):
     first = model_jobs.churn_scoring_run(spark, sf001, run_dir=f"{scratch}/run")
     again = model_jobs.churn_scoring_run(spark, sf001, run_dir=f"{scratch}/run")
     assert sorted(first.collect()) == sorted(again.collect())
+
+
+def test_expected_churn_revenue_adds_up(spark, sf001):
+    got = {r["plan"]: r for r in model_jobs.expected_churn_revenue(spark, sf001).collect()}
+    probs = {r["subscription_id"]: r["probability"] for r in model_jobs.predict_probability(spark, sf001).collect()}
+    subs = {r["subscription_id"]: r["plan"] for r in common.current_subscriptions(spark, sf001).collect()}
+    feats = {r["subscription_id"]: r for r in model_jobs.trained_model(spark, sf001).rows.collect()}
+    want = {}
+    for sid, row in feats.items():
+        if row["is_churned"] == 0:
+            w = want.setdefault(subs[sid], [0, 0, 0.0, 0.0])
+            w[0] += 1
+            w[1] += row["plan_amount"]
+            w[2] += probs[sid]
+            w[3] += row["plan_amount"] * probs[sid]
+    assert set(got) == set(want)
+    for plan, (n, amount, churners, lost) in want.items():
+        r = got[plan]
+        assert (r["active_subscriptions"], r["plan_amount"]) == (n, amount)
+        assert r["expected_churners"] == pytest.approx(churners) and r["expected_lost_amount"] == pytest.approx(lost)
+
