@@ -180,6 +180,8 @@ _SEGMENT_COLS = [f.name for f in _SEGMENT.fields]
 
 def _merge_segments(a: dict, b: dict) -> dict:
     """Join two adjacent stretches of one customer's ordered invoices."""
+    a = {k: (v.item() if hasattr(v, "item") else v) for k, v in a.items()}
+    b = {k: (v.item() if hasattr(v, "item") else v) for k, v in b.items()}
     return {
         "customer_id": a["customer_id"],
         "first_created": a["first_created"],
@@ -192,7 +194,8 @@ def _merge_segments(a: dict, b: dict) -> dict:
     }
 
 
-def _batch_segments(pdf: pd.DataFrame) -> list[dict]:
+def _batch_segments(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One summary row per customer stretch of a sorted batch, computed on whole columns."""
     cust = pdf["customer_id"].to_numpy(dtype=object)
     failed = pdf["failed"].to_numpy(dtype=bool)
     m = len(failed)
@@ -203,26 +206,18 @@ def _batch_segments(pdf: pd.DataFrame) -> list[dict]:
     last_ok = np.maximum.accumulate(np.where(~failed, idx, -1))
     run_from = np.maximum(last_ok, starts[seg_of] - 1)
     run = np.where(failed, idx - run_from, 0)
-    best = np.maximum.reduceat(run, starts)
-    first_ok = np.minimum.reduceat(np.where(~failed, idx, m), starts)
-    n = ends - starts
-    lead = np.minimum(first_ok, ends) - starts
-    trail = run[ends - 1]
-    first_created = pdf["created_at"].to_numpy(dtype=object)
-    first_invoice = pdf["invoice_id"].to_numpy(dtype=object)
-    return [
-        {
-            "customer_id": cust[s],
-            "first_created": first_created[s],
-            "first_invoice": first_invoice[s],
-            "n": int(n[i]),
-            "lead": int(lead[i]),
-            "trail": int(trail[i]),
-            "best": int(best[i]),
-            "all_failed": bool(lead[i] == n[i]),
-        }
-        for i, s in enumerate(starts)
-    ]
+    n = (ends - starts).astype(np.int64)
+    lead = (np.minimum(np.minimum.reduceat(np.where(~failed, idx, m), starts), ends) - starts).astype(np.int64)
+    return pd.DataFrame({
+        "customer_id": cust[starts],
+        "first_created": pdf["created_at"].to_numpy(dtype=object)[starts],
+        "first_invoice": pdf["invoice_id"].to_numpy(dtype=object)[starts],
+        "n": n,
+        "lead": lead,
+        "trail": run[ends - 1].astype(np.int64),
+        "best": np.maximum.reduceat(run, starts).astype(np.int64),
+        "all_failed": lead == n,
+    }, columns=_SEGMENT_COLS)
 
 
 def _segment_summaries(batches):
@@ -233,13 +228,15 @@ def _segment_summaries(batches):
             continue
         segs = _batch_segments(pdf)
         if pending is not None:
-            if pending["customer_id"] == segs[0]["customer_id"]:
-                segs[0] = _merge_segments(pending, segs[0])
+            head = segs.iloc[0].to_dict()
+            if pending["customer_id"] == head["customer_id"]:
+                joined = _merge_segments(pending, head)
+                segs = pd.concat([pd.DataFrame([joined], columns=_SEGMENT_COLS), segs.iloc[1:]], ignore_index=True)
             else:
-                segs.insert(0, pending)
-        pending = segs.pop()
-        if segs:
-            yield pd.DataFrame(segs, columns=_SEGMENT_COLS)
+                segs = pd.concat([pd.DataFrame([pending], columns=_SEGMENT_COLS), segs], ignore_index=True)
+        pending = segs.iloc[-1].to_dict()
+        if len(segs) > 1:
+            yield segs.iloc[:-1]
     if pending is not None:
         yield pd.DataFrame([pending], columns=_SEGMENT_COLS)
 

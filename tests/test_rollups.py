@@ -86,10 +86,16 @@ def test_failed_streaks_match_brute_force_with_a_hot_customer(spark):
         "updated_at timestamp",
     )
     expected = _brute_streaks([(cid, d, iid, st) for cid, d, iid, st in rows])
-    for parts in (1, 5, 23):
-        got = {r["customer_id"]: (r["invoices"], r["longest_streak"], r["current_streak"])
-               for r in rollups.failed_payment_streaks(df, partitions=parts).collect()}
-        assert got == expected
+    prior = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for batch_rows in ("10000", "7"):  # 7 makes stretches cross Arrow batches
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+            for parts in (1, 5, 23):
+                got = {r["customer_id"]: (r["invoices"], r["longest_streak"], r["current_streak"])
+                       for r in rollups.failed_payment_streaks(df, partitions=parts).collect()}
+                assert got == expected
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", prior)
 
 
 def test_monthly_totals_and_paying_customers(spark):
