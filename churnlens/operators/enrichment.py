@@ -263,8 +263,8 @@ def score_with_model(
 ) -> DataFrame:
     """Ask the model for the first ``budget`` rows, store the replies, then score from them.
 
-    ``context`` optionally maps requests to extra columns for the client (it is
-    joined on customer_id).  The stored replies at ``replies_path`` are the single
+    ``context`` optionally maps requests to extra columns for the client: at most
+    one row per picked customer (it is broadcast and joined on customer_id).  The stored replies at ``replies_path`` are the single
     source for the scores, whatever Spark recomputes later.
     """
     picks = render_prompts(pick_rows(features, budget))
