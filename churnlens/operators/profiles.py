@@ -254,3 +254,55 @@ def cancelled_everywhere(current_subscriptions: DataFrame) -> DataFrame:
         .where("all_cancelled")
         .select("customer_id", "end_day")
     )
+
+
+DRIFT_EPSILON = 1e-6
+
+
+def _long_inputs(df: DataFrame, columns: list[str]) -> DataFrame:
+    rows = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns]
+    return df.select(F.explode(F.array(*rows)).alias("r")).select("r.*").where(F.col("value").isNotNull())
+
+
+def feature_drift(baseline: DataFrame, current: DataFrame, columns: list[str], bins: int = 10,
+                  accuracy: int = 10_000) -> DataFrame:
+    """Population stability index of each column between a baseline and a current table.
+
+    Bin edges are the baseline's approximate quantiles (deduplicated); each value
+    falls in the bin counted by how many edges lie below it.  Per bin, the shares
+    of baseline and current rows give PSI = sum((c - b) * ln(c / b)), with empty
+    shares raised to a small epsilon.  All counting is partial aggregation; only
+    one small row per (column, bin) reaches the final step.
+    """
+    probs = [i / bins for i in range(1, bins)]
+    edges = baseline.agg(*[
+        F.array_distinct(F.percentile_approx(F.col(c).cast("double"), probs, accuracy)).alias(c) for c in columns
+    ])
+    edge_rows = edges.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("edges")) for c in columns
+    ])).alias("e")).select("e.*")
+
+    def binned(df: DataFrame, side: str) -> DataFrame:
+        long = _long_inputs(df, columns).join(F.broadcast(edge_rows), "feature")
+        bin_of = F.size(F.filter("edges", lambda e: F.col("value") > e))
+        return long.groupBy("feature", bin_of.alias("bin")).agg(F.count("*").alias(side))
+
+    counts = binned(baseline, "b").join(binned(current, "c"), ["feature", "bin"], "full").fillna(0, ["b", "c"])
+    totals = counts.groupBy("feature").agg(F.sum("b").alias("bn"), F.sum("c").alias("cn"))
+    share_b = F.greatest(F.col("b") / F.col("bn"), F.lit(DRIFT_EPSILON))
+    share_c = F.greatest(F.col("c") / F.col("cn"), F.lit(DRIFT_EPSILON))
+    psi = counts.join(totals, "feature").groupBy("feature", "bn", "cn").agg(
+        F.sum((share_c - share_b) * F.log(share_c / share_b)).alias("psi"),
+        F.count("*").alias("bins"),
+    )
+    means_b = _long_inputs(baseline, columns).groupBy("feature").agg(F.avg("value").alias("baseline_mean"))
+    means_c = _long_inputs(current, columns).groupBy("feature").agg(F.avg("value").alias("current_mean"))
+    return psi.join(means_b, "feature", "left").join(means_c, "feature", "left").select(
+        "feature",
+        "psi",
+        "bins",
+        F.col("bn").alias("baseline_rows"),
+        F.col("cn").alias("current_rows"),
+        "baseline_mean",
+        "current_mean",
+    )

@@ -174,6 +174,23 @@ FEATURE_PROFILE_SQL = "\nUNION ALL\n".join(
 )
 
 
+DRIFT_INPUTS = ["plan_amount", "subscription_age_days", "total_invoices", "total_paid", "payment_failure_rate"]
+
+
+def feature_drift(spark: SparkSession, source_dir: str, baseline_day: dt.date = dt.date(2025, 12, 31),
+                  as_of: dt.date = EXPORT_DAY) -> DataFrame:
+    """How far each billing input of the model moved since a past day (population stability index).
+
+    The baseline is the feature table rebuilt from what the logs held at the end
+    of ``baseline_day``; the current table is the features at ``as_of``.  A PSI
+    above about 0.25 usually calls for retraining.
+    """
+    t = common.tables(spark, source_dir)
+    baseline = features.point_in_time_features(t.customers, t.subscriptions, t.invoices, baseline_day)
+    current = common.feature_rows(spark, source_dir, as_of)
+    return profiles.feature_drift(baseline, current, DRIFT_INPUTS)
+
+
 def churn_by_failure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Churn per payment-failure-rate band of the feature rows."""
     return profiles.churn_by_failure_rate(common.feature_rows(spark, source_dir))

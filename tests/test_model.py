@@ -136,3 +136,31 @@ def test_top_risk_breaks_ties_by_customer(spark):
     df = df.select("*", F.lit("n").alias("name"), F.lit("MEDIUM").alias("risk_level"),
                    F.lit(0.1).alias("payment_failure_rate"), F.lit(0).alias("is_churned"))
     assert [r["customer_id"] for r in scoring.top_risk(df, 3).collect()] == ["c2", "c1", "c3"]
+
+
+def _brute_psi(base, cur, bins=10):
+    import numpy as np
+
+    edges = np.unique(np.quantile(np.array(base, dtype=float), [i / bins for i in range(1, bins)], method="lower"))
+    def shares(xs):
+        idx = np.searchsorted(edges, np.array(xs, dtype=float), side="left")
+        counts = np.bincount(idx, minlength=len(edges) + 1)
+        return np.maximum(counts / len(xs), 1e-6)
+    b, c = shares(base), shares(cur)
+    return float(np.sum((c - b) * np.log(c / b)))
+
+
+def test_feature_drift_is_zero_for_the_same_rows_and_matches_brute_force(spark):
+    from churnlens.operators import profiles
+
+    rng = random.Random(4)
+    base = [float(rng.randint(0, 1000)) for _ in range(2000)]
+    cur = [float(rng.randint(200, 1400)) for _ in range(1500)]
+    b = spark.createDataFrame([(x, x / 10) for x in base], "a double, b double")
+    c = spark.createDataFrame([(x, x / 10) for x in cur], "a double, b double")
+    same = {r["feature"]: r["psi"] for r in profiles.feature_drift(b, b, ["a", "b"]).collect()}
+    assert same == {"a": pytest.approx(0.0, abs=1e-12), "b": pytest.approx(0.0, abs=1e-12)}
+    got = {r["feature"]: r for r in profiles.feature_drift(b, c, ["a", "b"]).collect()}
+    assert got["a"]["psi"] == pytest.approx(_brute_psi(base, cur), rel=0.05)
+    assert got["a"]["baseline_rows"] == 2000 and got["a"]["current_rows"] == 1500
+    assert got["a"]["psi"] > 0.25
