@@ -9,5 +9,6 @@ def test_run_folders_are_fresh_and_under_the_shared_folder(spark):
 def test_cut_lineage_keeps_rows_and_schema(spark):
     df = spark.range(1000).selectExpr("id", "cast(id % 7 as string) as k", "id / 3 as x")
     cut = cut_lineage(df)
-    assert cut.schema == df.schema
+    # Columns read back from files are nullable; names and types are kept.
+    assert [(f.name, f.dataType) for f in cut.schema] == [(f.name, f.dataType) for f in df.schema]
     assert sorted(cut.collect()) == sorted(df.collect())
