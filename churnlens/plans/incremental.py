@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,10 +147,24 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: str, subscriptions:
         subs_now.join(touched, "customer_id", "left_semi"),
         invs_now.join(touched, "customer_id", "left_semi"),
         as_of,
-    ).select(*_BASE_COLUMNS)
+    ).select(*_BASE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    old_live = _features(spark, state_dir, v).where("live").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_feature_changes(spark, state_dir, nv, fresh, old_live, touched, risk_replies, budget)
+    finally:
+        fresh.unpersist()
+        old_live.unpersist()
+    if compact_every and nv % compact_every == 0:
+        compact(spark, subs_dir, ["subscription_id"], schemas.SUBSCRIPTIONS, nv)
+        compact(spark, invs_dir, ["invoice_id"], schemas.INVOICES, nv)
+        compact(spark, f"{state_dir}/features", ["subscription_id"], _KEYED_SCHEMA, nv)
+    _commit(spark, state_dir, nv, batch)
+    return True
 
-    old = _features(spark, state_dir, v)
-    old_live = old.where("live")
+
+def _write_feature_changes(spark: SparkSession, state_dir: str, nv: int, fresh: DataFrame, old_live: DataFrame,
+                           touched: DataFrame, risk_replies: DataFrame, budget: int) -> None:
+    """Write the touched customers' rows, pick changes and tombstones as batch ``nv``."""
     kept = old_live.join(touched, "customer_id", "left_anti").select(*_BASE_COLUMNS)
     everyone = kept.unionByName(fresh)
     picks = enrichment.pick_rows(everyone.select("customer_id", "subscription_id"), budget)
@@ -168,12 +183,6 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: str, subscriptions:
         .select(*_KEYED, "llm_status", F.lit(False).alias("live"))
     )
     upsert_batch(live_rows.unionByName(gone), f"{state_dir}/features", nv)
-    if compact_every and nv % compact_every == 0:
-        compact(spark, subs_dir, ["subscription_id"], schemas.SUBSCRIPTIONS, nv)
-        compact(spark, invs_dir, ["invoice_id"], schemas.INVOICES, nv)
-        compact(spark, f"{state_dir}/features", ["subscription_id"], _KEYED_SCHEMA, nv)
-    _commit(spark, state_dir, nv, batch)
-    return True
 
 
 def apply_batches(spark: SparkSession, state_dir: str, batches: list[tuple[str, DataFrame, DataFrame]],

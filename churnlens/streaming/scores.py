@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,9 +92,16 @@ class ScoreSink:
         spark = self.spark
         upsert_batch(rollup_deltas(changed_invoices), f"{self.out}/rollup", batch_id)
         changed = spark.read.parquet(f"{self.out}/rollup/batch_id={int(batch_id)}")
-        rollup = current_rollup(spark, f"{self.out}/rollup")
-        everyone = _features_for(self.pairs, rollup, self.as_of)
-
+        rollup = current_rollup(spark, f"{self.out}/rollup").persist(StorageLevel.MEMORY_AND_DISK)
+        everyone = _features_for(self.pairs, rollup, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._rescore(spark, changed, rollup, everyone, batch_id)
+        finally:
+            everyone.unpersist()
+            rollup.unpersist()
+
+    def _rescore(self, spark, changed, rollup, everyone, batch_id: int) -> None:
+        """Rescore the touched customers, or every row when the picks or the fill changed."""
         picks = enrichment.pick_rows(everyone.select("customer_id", "subscription_id"), self.budget)
         scored = enrichment.score_from_recorded(picks, self.replies, self.budget)
         pick_rows = sorted(
