@@ -51,9 +51,13 @@ def _decimal_digits() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_WS = _java_class(_whitespace())
+# The generated tables: white space that stripping removes, and the decimal digits
+# of every script with the ASCII digit each one stands for.
+WHITESPACE = _whitespace()
+DIGITS_FROM, DIGITS_TO = _decimal_digits()
+
+_WS = _java_class(WHITESPACE)
 _OUTER_WS = f"^{_WS}+|{_WS}+$"
-_DIGITS_FROM, _DIGITS_TO = _decimal_digits()
 _WHOLE_NUMBER = r"^[+-]?[0-9]+(_[0-9]+)*$"
 
 
@@ -65,7 +69,7 @@ def strip_outer_whitespace(text) -> Column:
 def reply_number(reply_text) -> Column:
     """The whole number a reply states, or null when it states none (or overflows int)."""
     col = F.col(reply_text) if isinstance(reply_text, str) else reply_text
-    ascii_text = F.translate(strip_outer_whitespace(col), _DIGITS_FROM, _DIGITS_TO)
+    ascii_text = F.translate(strip_outer_whitespace(col), DIGITS_FROM, DIGITS_TO)
     digits = F.regexp_replace(ascii_text, "_", "")
     return F.when(ascii_text.rlike(_WHOLE_NUMBER), digits.try_cast("int"))
 

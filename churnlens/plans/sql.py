@@ -32,13 +32,13 @@ def _duck_class(chars: str) -> str:
     return "[" + "".join(f"\\x{{{ord(c):X}}}" for c in chars) + "]"
 
 
-_WS = _duck_class(R._whitespace())
+_WS = _duck_class(R.WHITESPACE)
 
 
 def reply_number(text: str) -> str:
     """SQL for the whole number a reply states (null when none), as the Spark parser."""
     trimmed = f"regexp_replace({text}, '^{_WS}+|{_WS}+$', '', 'g')"
-    ascii_text = f"translate({trimmed}, '{R._DIGITS_FROM}', '{R._DIGITS_TO}')"
+    ascii_text = f"translate({trimmed}, '{R.DIGITS_FROM}', '{R.DIGITS_TO}')"
     return (
         f"CASE WHEN regexp_full_match({ascii_text}, '[+-]?[0-9]+(_[0-9]+)*') "
         f"THEN TRY_CAST(replace({ascii_text}, '_', '') AS INTEGER) END"
