@@ -11,13 +11,16 @@ equals encoding the text in one go, while no call sees more than a short text.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -44,11 +47,11 @@ def load_tokenizer(model: str) -> Tokenizer:
 
 
 class Tokens:
-    """Token ids of a piece of text, with the start and end of each in the text."""
+    """Token ids of a piece of text, with the places where each starts and ends."""
 
-    def __init__(self, ids: list[int], spans: list[tuple[int, int]], shift: int = 0):
+    def __init__(self, ids, spans):
         self.ids = np.array(ids, np.uint32)
-        self.spans = np.array(spans, np.int64).reshape(-1, 2) + shift
+        self.spans = np.array(spans, np.int64).reshape(-1, 2)
 
     def part(self, begin: int, end: int | None = None) -> Tokens:
         out = Tokens([], [])
@@ -76,69 +79,158 @@ def _near(tokens: Tokens, low: int, high: int) -> tuple[int, Tokens]:
     return first, tokens.part(first, int(np.searchsorted(tokens.spans[:, 1], high, "right")))
 
 
-def encode_tree(tokenizer: Tokenizer, text: str, piece: int = PIECE_CHARS, window: int = WINDOW_CHARS) -> Tokens:
-    """Encode a text of any length exactly as ``tokenizer.encode`` does."""
-    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    out, begin = Tokens([], []), 0
+class LibraryEncoder:
+    """Encodes with the tokenizer itself; places count characters."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+
+    measure = staticmethod(len)
+
+    def batch(self, texts: list[str]) -> list[Tokens]:
+        return [Tokens(e.ids, e.offsets) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+class WordEncoder:
+    """The same ids in a quarter of the time, for tokenizers that lower-case words and mark their ends.
+
+    Handles texts in Latin letters.  A zero byte stands for the end mark, so the
+    merges of a byte-level encoder are those of the file.  Places count the
+    bytes outside white space.
+    """
+
+    special: dict[str, int] = {}
+    _WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+    _OTHER = re.compile("[^\x01-\x1b -\x7f\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]|<[|]")
+
+    def __init__(self, model: str):
+        spec = json.loads(model)
+        special = {t["content"] for t in spec["added_tokens"]}
+        of_char = {c: b for b, c in enumerate(byte_characters())}
+        ranks = {}
+        for token, i in spec["model"]["vocab"].items():
+            if token not in special:
+                word = token.removesuffix("</w>")
+                ranks[bytes(of_char[c] for c in word) + b"\0" * (word != token)] = i
+        self.encoding = tiktoken.Encoding("words", pat_str="[^\0]+\0", mergeable_ranks=ranks, special_tokens={})
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        for word, i in ranks.items():
+            self.sizes[i] = len(word) - word.endswith(b"\0")
+
+    @staticmethod
+    def fits(model: str) -> bool:
+        spec = json.loads(model)
+        kinds = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+        return kinds == ["NFC", "Replace", "Lowercase"] and spec["model"]["end_of_word_suffix"] == "</w>"
+
+    def handles(self, text: str) -> bool:
+        return not self._OTHER.search(text)
+
+    def ids(self, text: str) -> list[int]:
+        words = self._WORDS.findall(unicodedata.normalize("NFC", text).lower())
+        return self.encoding.encode_ordinary("\0".join([*words, ""]))
+
+    def measure(self, text: str) -> int:
+        return len("".join(unicodedata.normalize("NFC", text).lower().split()).encode())
+
+    def batch(self, texts: list[str]) -> list[Tokens]:
+        out = []
+        for text in texts:
+            ids = np.array(self.ids(text), np.int64)
+            ends = np.cumsum(self.sizes[ids])
+            out.append(Tokens(ids, np.c_[ends - self.sizes[ids], ends]))
+        return out
+
+
+def byte_characters() -> list[str]:
+    """How byte-level vocabularies write each byte: printable ones as themselves, others from character 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = iter(range(256, 512))
+    return [chr(b) if b in plain else chr(next(rest)) for b in range(256)]
+
+
+def encode_tree(encoder, text: str, piece: int = PIECE_CHARS, window: int = WINDOW_CHARS) -> np.ndarray:
+    """Token ids of a text of any length, exactly as encoding it in one go gives them."""
+    out, begin = [np.zeros(0, np.uint32)], 0
     # The strings of special tokens stand alone, so no join may cut them.
-    for m in re.finditer("|".join(map(re.escape, special)) or "(?!)", text):
-        out += _encode_plain(tokenizer, text[begin : m.start()], piece, window, begin)
-        out += Tokens([special[m[0]]], [m.span()])
+    for m in re.finditer("|".join(map(re.escape, encoder.special)) or "(?!)", text):
+        out += [_encode_plain(encoder, text[begin : m.start()], piece, window), [encoder.special[m[0]]]]
         begin = m.end()
-    return out + _encode_plain(tokenizer, text[begin:], piece, window, begin)
+    return np.concatenate([*out, _encode_plain(encoder, text[begin:], piece, window)]).astype("<u4")
 
 
-def _encode_plain(tokenizer: Tokenizer, text: str, piece: int, window: int, shift: int) -> Tokens:
+def _encode_plain(encoder, text: str, piece: int, window: int) -> np.ndarray:
     if not text:
-        return Tokens([], [])
+        return np.zeros(0, np.uint32)
     bounds = [0, len(text)]
     while max(np.diff(bounds)) > piece:
         bounds = sorted({*bounds, *((a + b) // 2 for a, b in zip(bounds, bounds[1:]) if b - a > piece)})
-    encoded = tokenizer.encode_batch([text[a:b] for a, b in zip(bounds, bounds[1:])], add_special_tokens=False)
-    parts = [(a, b, Tokens(e.ids, e.offsets, a)) for a, b, e in zip(bounds, bounds[1:], encoded)]
+    parts, place = [], 0
+    texts = [text[a:b] for a, b in zip(bounds, bounds[1:])]
+    for begin, own, tokens in zip(bounds, texts, encoder.batch(texts)):
+        tokens.spans += place
+        parts.append((begin, begin + len(own), place, tokens))
+        place += encoder.measure(own)
     while len(parts) > 1:
-        joined = [_join(tokenizer, text, *pair, window) for pair in zip(parts[::2], parts[1::2])]
+        joined = [_join(encoder, text, *pair, window) for pair in zip(parts[::2], parts[1::2])]
         parts = joined + parts[len(joined) * 2 :]
-    parts[0][2].spans += shift
-    return parts[0][2]
+    return parts[0][3].ids
 
 
-def _join(tokenizer: Tokenizer, text: str, left, right, window: int):
-    (begin, at, a), (_, end, b) = left, right
+def _join(encoder, text: str, left, right, window: int):
+    """Join two neighbours (begin, end, place of begin, tokens)."""
+    (begin, at, first, a), (_, end, middle, b) = left, right
     while True:
         low, high = max(begin, at - window), min(end, at + window)
-        again = tokenizer.encode(text[low:high], add_special_tokens=False)
-        middle = Tokens(again.ids, again.offsets, low)
+        start, stop = middle - encoder.measure(text[low:at]), middle + encoder.measure(text[at:high])
+        (again,) = encoder.batch([text[low:high]])
+        again.spans += start
         if low == begin and high == end:
-            return begin, end, middle
+            return begin, end, first, again
         before = after = None
         if low > begin:
-            skipped, tail = _near(a, low, at)
-            before = _shared(tail, middle, low, at)
+            skipped, tail = _near(a, start, middle)
+            before = _shared(tail, again, start, middle)
         if high < end:
-            passed, head = _near(b, at, high)
-            after = _shared(head, middle, at, high)
+            passed, head = _near(b, middle, stop)
+            after = _shared(head, again, middle, stop)
         if (low == begin or before) and (high == end or after):
             head_ids = a.part(0, skipped + before[0]) if before else a.part(0, 0)
             tail_ids = b.part(passed + after[0]) if after else b.part(0, 0)
-            return begin, end, head_ids + middle.part(before[1] if before else 0, after[1] if after else None) + tail_ids
+            return begin, end, first, head_ids + again.part(before[1] if before else 0, after[1] if after else None) + tail_ids
         window *= 2
 
 
-def encode_texts(tokenizer: Tokenizer, texts: list[str], piece: int = PIECE_CHARS) -> list[np.ndarray]:
-    """Token ids of each text: short ones in one batch, long ones by tree concatenation."""
-    out: list = [None] * len(texts)
-    short = [i for i, t in enumerate(texts) if len(t) <= piece]
-    for i, e in zip(short, tokenizer.encode_batch_fast([texts[i] for i in short], add_special_tokens=False)):
-        out[i] = np.array(e.ids, "<u4")
-    return [encode_tree(tokenizer, t, piece).ids.astype("<u4") if o is None else o for o, t in zip(out, texts)]
+class TextEncoder:
+    """Encodes whole texts with the fastest encoder that handles them, long ones by tree concatenation."""
+
+    def __init__(self, model: str):
+        self.tokenizer = load_tokenizer(model)
+        self.library = LibraryEncoder(self.tokenizer)
+        self.words = WordEncoder(model) if WordEncoder.fits(model) else None
+        self.names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
+        self.plain_names = json.loads(model)["decoder"] is None
+
+    def encode(self, text: str, piece: int = PIECE_CHARS) -> np.ndarray:
+        encoder = self.words if self.words and self.words.handles(text) else self.library
+        if len(text) > piece:
+            return encode_tree(encoder, text, piece)
+        if encoder is self.words:
+            return np.array(encoder.ids(text), "<u4")
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def decode(self, ids: np.ndarray) -> str:
+        if self.plain_names:  # without a decoder, a text is its tokens' names
+            return " ".join([self.names[i] for i in ids.tolist()])
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
 @functools.lru_cache(maxsize=2)
-def worker_tokenizer(model: str) -> Tokenizer:
-    """The tokenizer of this Python worker; Spark's tasks are the parallelism, so it uses no threads."""
+def worker_encoder(model: str) -> TextEncoder:
+    """The encoder of this Python worker; Spark's tasks are the parallelism, so it uses no threads."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return load_tokenizer(model)
+    return TextEncoder(model)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -151,12 +243,11 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     model = read_model(tokenizer_path)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = worker_tokenizer(model)
+        encoder = worker_encoder(model)
         for batch in batches:
             for begin in range(0, len(batch), BLOCK):
                 block = batch[begin : begin + BLOCK]
-                ids = encode_texts(tokenizer, block.pop("text").tolist())
-                decoded = tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
-                yield block.assign(ids=[i.tobytes() for i in ids], decoded=decoded)
+                ids = [encoder.encode(t) for t in block.pop("text")]
+                yield block.assign(ids=[i.tobytes() for i in ids], decoded=[encoder.decode(i) for i in ids])
 
     return docs.select("doc_id", whole_text().alias("text")).mapInPandas(run, "doc_id bigint, ids binary, decoded string")

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.bpe import BLOCK, read_model
+from churnlens.llm.bpe import BLOCK, byte_characters, read_model
 from churnlens.llm.texts import whole_text
 from churnlens.session import cut_lineage
 
@@ -97,13 +97,11 @@ def fast_encoder(model: str) -> tiktoken.Encoding:
     if spec["pre_tokenizer"]["type"] != "ByteLevel" or not spec["pre_tokenizer"]["use_regex"] or spec["normalizer"]:
         raise ValueError("packing needs a byte-level BPE tokenizer without a normalizer")
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    # The file writes printable bytes as themselves and the others as characters from 256 on.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    of_char = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    of_char = {c: b for b, c in enumerate(byte_characters())}
     return tiktoken.Encoding(
         "byte-level",
         pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
-        mergeable_ranks={bytes(map(of_char.get, t)): i for t, i in spec["model"]["vocab"].items() if t not in special},
+        mergeable_ranks={bytes(of_char[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special},
         special_tokens=special,
     )
 
