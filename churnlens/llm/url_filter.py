@@ -35,6 +35,9 @@ SEEDS = (
 # Seeds that are harmless on their own: only two different ones mark a host.
 WEAK = frozenset("cheap clicks farm free bonus coupon loan promo track tracker win bets".split())
 
+# What a seed that marks a host by itself counts for, as blocked addresses seen.
+SEED_COUNT = 10
+
 LONGEST_WORD = 20
 # Words of the unigram model kept for splitting, by count; a fixed bound on what tasks receive.
 VOCABULARY = 50_000
@@ -152,7 +155,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
     even = math.log((fine + size + 1) / (junk + size + 1))
     top = counts.orderBy(F.desc(F.abs(F.log((F.col("junk") + 1) / (F.col("fine") + 1)))), "token").limit(VOCABULARY)
     odds = {r["token"]: math.log((r["junk"] + 1) / (r["fine"] + 1)) + even for r in top.collect()}
-    prior = math.log((junk + 1) / (fine + 1))
+    for seed in set(SEEDS) - WEAK:
+        token = f"host:{seed}"
+        odds[token] = max(odds.get(token, 0.0), math.log(SEED_COUNT) + max(even, 0.0))
+    prior = math.log((junk + SEED_COUNT) / (fine + SEED_COUNT))
 
     @F.pandas_udf("double")
     def score(hosts: pd.Series, paths: pd.Series) -> pd.Series:
