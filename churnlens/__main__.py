@@ -14,6 +14,7 @@ folder on the shared file system); otherwise they use a fresh folder under
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -49,6 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--source", required=True, help="export folder holding <table>.parquet")
     run.add_argument("--output", help="folder for stored results, for jobs that store them")
+    run.add_argument("--as-of", type=dt.date.fromisoformat,
+                     help="day that tenure and recency are measured to (required by jobs that depend on one)")
+    run.add_argument("--budget", type=int, help="rows of the feature table the language model scores")
+    run.add_argument("--model", help="saved model to score with, instead of fitting one")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--write", help="also write the result here")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
@@ -63,13 +68,20 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see `python -m churnlens list`")
-    spark = SparkSession.builder.appName(f"churnlens-{args.job}").getOrCreate()
     fn = jobs[args.job]
+    if "as_of" in inspect.signature(fn).parameters and args.as_of is None:
+        parser.error(f"{args.job} measures to a day: give --as-of")
+    spark = SparkSession.builder.appName(f"churnlens-{args.job}").getOrCreate()
     kwargs = {}
     if args.output and "output_dir" in inspect.signature(fn).parameters:
         kwargs["output_dir"] = args.output
     if args.output and "run_dir" in inspect.signature(fn).parameters:
         kwargs["run_dir"] = args.output
+    for name, value in (("as_of", args.as_of), ("budget", args.budget), ("model_path", args.model)):
+        if value is not None:
+            if name not in inspect.signature(fn).parameters:
+                parser.error(f"{args.job} takes no {name}")
+            kwargs[name] = value
     result = fn(spark, args.source, **kwargs)
     if args.write:
         if args.format == "csv":

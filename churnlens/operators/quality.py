@@ -2,8 +2,8 @@
 
 The validation jobs tag each raw row with the first rule it breaks; rows that
 break none pass on unchanged.  Existence checks against customers use joins with
-the distinct customer ids, which adaptive execution splits when one invoice
-customer is very large.
+the stored distinct customer ids, which adaptive execution splits when one
+invoice customer is very large.
 """
 
 from __future__ import annotations
@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.numeric import days_between, normalized_status
 from churnlens.operators.profiles import cancelled_everywhere
+from churnlens.session import cut_lineage
 
 INVOICE_STATUSES = ["paid", "failed", "open", "void"]
 SUBSCRIPTION_STATUSES = ["active", "cancelled"]
 
 
 def _known_ids(customers: DataFrame) -> DataFrame:
-    return customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct().withColumn(
-        "_known", F.lit(True)
-    )
+    # Stored, because a join can split a very large customer only if no aggregate feeds it directly.
+    ids = cut_lineage(customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct())
+    return ids.withColumn("_known", F.lit(True))
 
 
 def _first_rule(rules: list[tuple[str, object]]):
@@ -75,8 +76,7 @@ def reason_counts(tagged: DataFrame) -> DataFrame:
 
 def orphan_invoices(current_invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """Current invoices with a null customer or one that no customers row has."""
-    ids = customers.select("customer_id").distinct()
-    return current_invoices.join(ids, "customer_id", "left_anti").select(
+    return current_invoices.join(_known_ids(customers), "customer_id", "left_anti").select(
         "invoice_id",
         "customer_id",
         "amount_due",
@@ -97,7 +97,7 @@ def overpaid_invoices(current_invoices: DataFrame) -> DataFrame:
 
 def invoices_after_cancellation(current_invoices: DataFrame, current_subscriptions: DataFrame) -> DataFrame:
     """Invoices dated after every subscription of their customer had ended by cancellation."""
-    ended = cancelled_everywhere(current_subscriptions)
+    ended = cut_lineage(cancelled_everywhere(current_subscriptions))
     return (
         current_invoices.join(ended, "customer_id", "inner")
         .where(F.col("created_at") > F.col("end_day"))

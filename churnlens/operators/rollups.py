@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.functions.numeric import days_between, failure_rate, month_start, utc_date
-from churnlens.operators import versions
-from churnlens.session import cut_lineage
 
 FAILED = "failed"
 PAID = "paid"
@@ -78,43 +76,17 @@ def _paying(invoices: DataFrame) -> DataFrame:
     return invoices.where(F.col("customer_id").isNotNull() & (F.col("amount_paid") > 0))
 
 
-def approx_distinct_payers_by_month(current_invoices: DataFrame, lg_k: int = 14, invoice_log: DataFrame | None = None,
-                                    exact_up_to: int = 1000) -> DataFrame:
-    """Distinct paying customers per month from mergeable HLL sketches.
+def approx_distinct_payers_by_month(current_invoices: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct paying customers per month from mergeable theta sketches.
 
-    With lg_k 14 the relative standard error is near 0.8%.  Sketches merge
-    map-side, so the shuffle carries one small sketch per month and task.
-
-    Given the raw ``invoice_log``, months whose estimate is at most about
-    ``exact_up_to`` are recounted exactly: only the invoices with a version in
-    those months are read (a date-range filter the Parquet reader applies), their
-    current versions found, and their payers counted.  That pass follows the size
-    of the small months, not of the table.
+    Months of up to 2**lg_k payers are exact; beyond, the relative standard error
+    is near 0.8% with lg_k 14.  Sketches merge map-side, so the shuffle carries
+    one small sketch per month and task.
     """
-    est = (
+    return (
         _paying(current_invoices)
         .groupBy(month_start("created_at").alias("month"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("paying_customers_est"))
-    )
-    if invoice_log is None:
-        return est
-    est = cut_lineage(est)
-    small = [r["month"] for r in est.where(F.col("paying_customers_est") <= int(exact_up_to * 1.2) + 10).collect()]
-    if not small:
-        return est
-    in_small = None
-    for m in small:
-        nxt = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
-        cond = (F.col("created_at") >= F.lit(m)) & (F.col("created_at") < F.lit(nxt))
-        in_small = cond if in_small is None else in_small | cond
-    ids = invoice_log.where(in_small).select("invoice_id").distinct()
-    current = versions.current_invoices(invoice_log.join(ids, "invoice_id", "left_semi")).where(in_small)
-    exact = _paying(current).groupBy(month_start("created_at").alias("month")).agg(
-        F.count_distinct("customer_id").alias("_exact")
-    )
-    return (
-        est.join(F.broadcast(exact), "month", "left")
-        .select("month", F.coalesce(F.col("_exact"), F.col("paying_customers_est")).alias("paying_customers_est"))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", lg_k)).alias("paying_customers_est"))
     )
 
 

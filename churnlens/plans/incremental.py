@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from churnlens.session import is_missing_path
 from churnlens import schemas
 from churnlens.operators import enrichment, features, versions
 from churnlens.streaming.upserts import compact, read_table, upsert_batch
@@ -43,7 +44,9 @@ _BASE_COLUMNS = ["customer_id", "subscription_id", "name", "plan_amount", "subsc
 def _ledger(spark: SparkSession, state_dir: str) -> list:
     try:
         return spark.read.parquet(f"{state_dir}/ledger").orderBy("version").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return []
 
 
@@ -124,7 +127,7 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: str, subscriptions:
     v = ledger[-1]["version"] if ledger else 0
     nv = v + 1
     subs_dir, invs_dir = f"{state_dir}/current_subscriptions", f"{state_dir}/current_invoices"
-    new_subs, _ = _winners(spark, subs_dir, subscriptions, "subscription_id", schemas.SUBSCRIPTIONS, v)
+    new_subs, replaced_subs = _winners(spark, subs_dir, subscriptions, "subscription_id", schemas.SUBSCRIPTIONS, v)
     new_invs, replaced_invs = _winners(spark, invs_dir, invoices, "invoice_id", schemas.INVOICES, v)
     upsert_batch(new_subs, subs_dir, nv)
     upsert_batch(new_invs, invs_dir, nv)
@@ -132,10 +135,11 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: str, subscriptions:
     written_invs = spark.read.parquet(f"{invs_dir}/batch_id={nv}")
 
     # Customers whose rows can change: those a new version names, and those that
-    # lose an invoice which the batch moved to another customer.
+    # lose a subscription or an invoice which the batch moved to another customer.
     touched = (
         written_subs.select("customer_id")
         .unionByName(written_invs.select("customer_id"))
+        .unionByName(replaced_subs.select("customer_id"))
         .unionByName(replaced_invs.select("customer_id"))
         .where(F.col("customer_id").isNotNull())
         .distinct()

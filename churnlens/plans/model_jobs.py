@@ -21,7 +21,7 @@ from churnlens.operators import enrichment, evaluation, features, model, profile
 from churnlens.plans import common
 from churnlens.plans.common import EXPORT_DAY, LLM_BUDGET
 from churnlens.plans.storage_jobs import attach_stored, ingest_billing
-from churnlens.session import cut_lineage, new_run_dir
+from churnlens.session import cut_lineage, is_missing_path, new_run_dir
 from churnlens.sources import csv as csv_io
 from churnlens.sources.catalog import ensure_database, replace_table
 
@@ -60,10 +60,15 @@ def train(rows: DataFrame, test_share: float = model.TEST_SHARE, seed: int = mod
 def trained_model(spark: SparkSession, source_dir: str, as_of: dt.date = EXPORT_DAY, budget: int = LLM_BUDGET,
                   test_share: float = model.TEST_SHARE, seed: int = model.SEED, trees: int = model.TREES,
                   max_depth: int = model.MAX_DEPTH) -> TrainedModel:
-    """The model fitted on an export folder's features, fitted once per application and parameters."""
-    key = (spark.sparkContext.applicationId, source_dir, as_of, budget, test_share, seed, trees, max_depth)
+    """The model fitted on an export folder's features as they are now.
+
+    The rows are built anew on every call; a fit is reused within an application
+    only for rows and parameters equal to those it was made from.
+    """
+    rows = cut_lineage(common.scored_features(spark, source_dir, as_of, budget).select(*KEYED_FEATURE_COLUMNS))
+    content = rows.agg(F.count("*"), F.sum(F.xxhash64(*KEYED_FEATURE_COLUMNS).cast("decimal(38,0)"))).first()
+    key = (spark.sparkContext.applicationId, tuple(content), test_share, seed, trees, max_depth)
     if key not in _fitted:
-        rows = common.scored_features(spark, source_dir, as_of, budget).select(*KEYED_FEATURE_COLUMNS)
         _fitted[key] = train(rows, test_share, seed, trees, max_depth)
     return _fitted[key]
 
@@ -189,10 +194,18 @@ def run_scoring(spark: SparkSession, feature_rows: DataFrame, model_path: str, o
     return stored
 
 
-def score_customers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every feature row with the saved model and export the ranked list."""
+def score_customers(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                    model_path: str | None = None, as_of: dt.date = EXPORT_DAY,
+                    budget: int = LLM_BUDGET) -> DataFrame:
+    """Score every feature row with the saved model and export the ranked list.
+
+    With ``model_path`` that model is used and nothing is fitted.
+    """
     out = output_dir or new_run_dir(spark, "score_customers")
-    fitted = trained_model(spark, source_dir)
+    if model_path:
+        current = common.scored_features(spark, source_dir, as_of, budget).select(*KEYED_FEATURE_COLUMNS)
+        return run_scoring(spark, cut_lineage(current), model_path, out)
+    fitted = trained_model(spark, source_dir, as_of, budget)
     model.save_model(fitted.model, f"{out}/model")
     rows = fitted.rows.select(*KEYED_FEATURE_COLUMNS)
     return run_scoring(spark, rows, f"{out}/model", out)
@@ -217,7 +230,9 @@ def risk_band_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
 def _stage_done(spark: SparkSession, run_dir: str, stage: str) -> bool:
     try:
         return spark.read.parquet(f"{run_dir}/_stages/{stage}").count() > 0
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return False
 
 

@@ -168,12 +168,8 @@ STREAMING_MONTHLY_BILLING_SQL = f"""
 
 
 def approx_distinct_payers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct paying customers per invoice month, from mergeable sketches.
-
-    Months with at most 1,000 payers are recounted exactly from their own invoices.
-    """
-    log = common.tables(spark, source_dir).invoices
-    return rollups.approx_distinct_payers_by_month(versions.current_invoices(log), invoice_log=log)
+    """Approximate distinct paying customers per invoice month, exact for months of up to 16,384."""
+    return rollups.approx_distinct_payers_by_month(common.current_invoices(spark, source_dir))
 
 
 def days_since_last_payment(spark: SparkSession, source_dir: str, as_of: dt.date = EXPORT_DAY) -> DataFrame:

@@ -33,12 +33,11 @@ def stored_table_name(name: str, database: str | None = None) -> str:
     return f"`{database}`.`{name}`" if database else name
 
 
-def attach_stored(spark: SparkSession, name: str, output_dir: str, database: str | None = None,
-                  buckets: int | None = None) -> DataFrame:
+def attach_stored(spark: SparkSession, name: str, output_dir: str, database: str | None = None) -> DataFrame:
     """A stored billing table, registered again from its files if this session lacks it."""
     bucket_by, sort_by = BUCKETING.get(name, (None, None))
     return attach_table(spark, stored_table_name(name, database), f"{output_dir}/{name}", schemas.TABLES[name],
-                        bucket_by, buckets, sort_by)
+                        bucket_by, sort_by)
 
 
 def ingest_billing(spark: SparkSession, exports: dict[str, str], output_dir: str, fmt: str = "csv",

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,6 +34,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/churnlens/{job}/{uuid.uuid4().hex}"
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored there, and not for any other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def cut_lineage(df):
     """Materialise ``df`` once as Parquet in the shared folder and continue from the files.
 

@@ -9,8 +9,12 @@ shuffle is paid once, at load time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Holds the number of buckets of a table, beside its files; Spark's readers skip the name.
+_BUCKETS = "_buckets"
+
 
 def replace_table(df: DataFrame, name: str, path: str | None = None, bucket_by: list[str] | None = None,
                   buckets: int | None = None, sort_by: list[str] | None = None) -> DataFrame:
@@ -24,12 +28,16 @@ def replace_table(df: DataFrame, name: str, path: str | None = None, bucket_by:
     writer = df.write.mode("overwrite").format("parquet")
     if bucket_by:
         n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        writer = writer.bucketBy(n, *bucket_by)
+        # Each task then holds whole buckets and writes one file for each.
+        writer = df.repartition(n, *bucket_by).write.mode("overwrite").format("parquet").bucketBy(n, *bucket_by)
         if sort_by:
             writer = writer.sortBy(*sort_by)
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
+    if bucket_by and path is not None:
+        spark = df.sparkSession
+        spark.range(1).select(F.lit(n).alias("buckets")).write.mode("overwrite").parquet(f"{path}/{_BUCKETS}")
     return df.sparkSession.table(name)
 
 
@@ -39,17 +47,17 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def attach_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
-                 bucket_by: list[str] | None = None, buckets: int | None = None,
-                 sort_by: list[str] | None = None) -> DataFrame:
+                 bucket_by: list[str] | None = None, sort_by: list[str] | None = None) -> DataFrame:
     """Register existing table files under ``name`` (keeping their bucketing) and read them.
 
-    Used when a later session resumes from files an earlier one stored; an
+    The number of buckets is the one stored with the files: with any other, Spark
+    would skip files or miss matches.  Used when a later session resumes from files an earlier one stored; an
     existing registration is kept as it is.
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     clustered = ""
     if bucket_by:
-        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = spark.read.parquet(f"{path}/{_BUCKETS}").first()["buckets"]
         sort = f" SORTED BY ({', '.join(sort_by)})" if sort_by else ""
         clustered = f" CLUSTERED BY ({', '.join(bucket_by)}){sort} INTO {n} BUCKETS"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{clustered} LOCATION '{path}'")

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from churnlens.session import is_missing_path
+
 LATEST = "latest"
 SUM = "sum"
 
@@ -32,7 +34,9 @@ def upsert_batch(changes: DataFrame, table_dir: str, batch_id: int) -> None:
 def _latest_snapshot(spark: SparkSession, table_dir: str, through: int | None = None) -> int | None:
     try:
         snaps = spark.read.parquet(f"{table_dir}/_snapshots")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     if through is not None:
         snaps = snaps.where(F.col("upto") <= through)
@@ -55,7 +59,9 @@ def read_table(spark: SparkSession, table_dir: str, key: list[str], schema, mode
     upto = _latest_snapshot(spark, table_dir, through)
     try:
         history = spark.read.parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         history = None
     parts = []
     if history is not None:

@@ -71,3 +71,20 @@ def test_merging_a_log_in_any_split_and_order_gives_one_table(spark, scratch):
             got = incremental.merge_into_current(spark, table, f"p{i}", parts[i], "invoice_id", schemas.INVOICES,
                                                  compact_every=2)
         assert sorted(got.collect()) == want
+
+
+def test_former_owner_of_a_moved_subscription_loses_its_row(spark, scratch):
+    customers = customers_df(spark, [("c0", "A"), ("c1", "B")])
+    # Billing rows made up for the test: the subscription moves to a customer without invoices.
+    subs = subscriptions_df(spark, [
+        ("s", "c0", "active", 499, "2026-01-01", 0, ts("2026-01-01")),
+        ("s", "c1", "active", 499, "2026-01-01", 0, ts("2026-02-01")),
+    ])
+    invs = invoices_df(spark, [("i1", "c0", 499, 499, "paid", "2026-01-01", ts("2026-01-01"))])
+    replies = replies_df(spark, [(1, "c1", ts("2026-06-01"), "7", None)])
+    want = features.feature_table(features.scored_features(customers, subs, invs, replies, AS_OF, 3)).collect()
+    first, second = (subs.where("customer_id = 'c0'"), invs), (subs.where("customer_id = 'c1'"), invs.limit(0))
+    for k, order in enumerate(([first, second], [second, first])):
+        named = [(f"b{i}", *batch) for i, batch in enumerate(order)]
+        got = incremental.apply_batches(spark, f"{scratch}/moved{k}", named, customers, replies, AS_OF, 3)
+        assert got.collect() == want

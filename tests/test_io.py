@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from churnlens import schemas
 from churnlens.plans import storage_jobs
 from churnlens.sources import csv as csv_io
@@ -79,12 +81,18 @@ def test_bucketed_table_reattaches_from_its_files(spark, scratch, capsys):
         paths[name] = f"{scratch}/exp/{name}"
         df.write.parquet(paths[name])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS churnlens_io_test LOCATION '{scratch}/catalog'")
-    ingest_billing(spark, paths, f"{scratch}/tables", fmt="parquet", database="churnlens_io_test", buckets=4)
+    ingest_billing(spark, paths, f"{scratch}/tables", fmt="parquet", database="churnlens_io_test", buckets=16)
     spark.sql("DROP TABLE churnlens_io_test.invoices")  # external table: only the registration goes
-    again = attach_stored(spark, "invoices", f"{scratch}/tables", "churnlens_io_test", buckets=4)
+    again = attach_stored(spark, "invoices", f"{scratch}/tables", "churnlens_io_test")  # the session has 8 partitions
     assert sorted(again.collect()) == sorted(invs.collect())
     capsys.readouterr()
     versions.current_invoices(again).explain("formatted")
     plan = capsys.readouterr().out
     assert "Bucketed: true" in plan and "Exchange" not in plan
     assert versions.current_invoices(again).count() == 2
+
+
+def test_single_csv_file_is_sorted_in_its_writing_task(spark, scratch):
+    df = spark.range(1000).repartition(7)
+    csv_io.write_csv(df, f"{scratch}/one", order_by=[F.desc("id")])
+    assert [int(r.value) for r in spark.read.text(f"{scratch}/one").collect()[1:]] == list(range(999, -1, -1))

@@ -121,12 +121,12 @@ def test_approx_payers_is_exact_for_small_months(spark):
     assert df.select(F.count_distinct("customer_id")).first()[0] == 300
 
 
-def test_approx_payers_recounts_small_months_from_the_log(spark):
+def test_approx_payers_are_exact_for_small_months(spark):
     rows = [(f"a{i}", f"c{i % 300}", 10, 10, "paid", "2026-03-05") for i in range(900)]
     rows += [(f"b{i}", f"d{i}", 10, 10, "paid", "2026-04-05") for i in range(5000)]
     rows += [("a1", "c1", 10, 0, "failed", "2026-03-05", ts("2026-03-01"))]  # an older version, superseded
     log = invoices_df(spark, rows)
     got = {r["month"].isoformat(): r["paying_customers_est"]
-           for r in rollups.approx_distinct_payers_by_month(versions.current_invoices(log), invoice_log=log).collect()}
+           for r in rollups.approx_distinct_payers_by_month(versions.current_invoices(log)).collect()}
     assert got["2026-03-01"] == 300
     assert abs(got["2026-04-01"] - 5000) <= 250

@@ -12,3 +12,18 @@ def test_cut_lineage_keeps_rows_and_schema(spark):
     # Columns read back from files are nullable; names and types are kept.
     assert [(f.name, f.dataType) for f in cut.schema] == [(f.name, f.dataType) for f in df.schema]
     assert sorted(cut.collect()) == sorted(df.collect())
+
+
+def test_damaged_state_is_an_error_and_missing_state_is_not(spark, scratch):
+    import os
+
+    import pytest
+
+    from churnlens.plans.incremental import applied_batches
+
+    assert applied_batches(spark, f"{scratch}/nothing") == set()
+    os.makedirs(f"{scratch}/bad/ledger")
+    with open(f"{scratch}/bad/ledger/part-0.parquet", "w") as f:
+        f.write("not a table")  # deliberately damaged for the test
+    with pytest.raises(Exception):
+        applied_batches(spark, f"{scratch}/bad")
