@@ -106,17 +106,32 @@ def _tokens(host: str, path: str, cost: dict[str, float], unknown: float) -> tup
     return [f"host:{w}" for w in own], [f"path:{w}" for w in re.findall(r"[^\W\d_]+", path.lower())]
 
 
+def _runs_together(name: str, words: set[str]) -> bool:
+    """Whether a name consists of two or more of ``words``, each of three letters at least."""
+    reached = {0}
+    for end in range(3, len(name) + 1):
+        if any(b in reached and (b, end) != (0, len(name)) and name[b:end] in words for b in range(end - 2)):
+            reached.add(end)
+    return len(name) in reached
+
+
 def _word_costs(parts: DataFrame) -> tuple[dict[str, float], float]:
-    """Unigram costs from the whole words that hosts and paths spell out, and from the seeds."""
-    words = parts.select(
-        F.explode(F.split(F.concat_ws("/", "host", F.lower("path")), r"[^\p{L}]+")).alias("word"), "n"
-    ).filter(F.length("word").between(2, LONGEST_WORD))
-    counts = words.groupBy("word").agg(F.sum("n").alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    top = {r["word"]: r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()}
+    """Unigram costs of the words that paths and hyphenated hosts spell out, of the seeds, and of plain host names.
+
+    A plain host name is no word if it only runs other words together.
+    """
+    names = parts.select(F.explode(F.split("host", "[.]")).alias("name"), "n")
+    spelt = names.filter("name like '%-%'").unionByName(parts.select(F.lower("path").alias("name"), "n"))
+    spelt = spelt.select(F.explode(F.split("name", r"[^\p{L}]+")).alias("word"), "n", F.lit(False).alias("plain"))
+    plain = names.filter("name not like '%-%'").select(F.col("name").alias("word"), "n", F.lit(True).alias("plain"))
+    words = spelt.unionByName(plain).filter(F.length("word").between(2, LONGEST_WORD))
+    counts = words.groupBy("word").agg(F.sum("n").alias("n"), F.min("plain").alias("plain"))
+    rows = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    known = {r["word"] for r in rows if not r["plain"]} | set(SEEDS)
+    top = {r["word"]: r["n"] for r in rows if not r["plain"] or not _runs_together(r["word"], known)}
     for seed in SEEDS:
         top[seed] = top.get(seed, 0) + 1
-    total += len(SEEDS)
+    total = sum(top.values())
     return {w: -math.log(n / total) for w, n in top.items()}, math.log(total) + 1
 
 
