@@ -4,6 +4,7 @@ model inputs, feature summaries, point-in-time rebuilds and arrival checks."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from churnlens.operators import enrichment, features, model, profiles, quality,
 from churnlens.plans import common
 from churnlens.plans.common import EXPORT_DAY, LLM_BUDGET
 from churnlens.plans.sql import FEATURE_COLUMNS_SQL, features_sql
-from churnlens.session import new_run_dir
+from churnlens.session import cut_lineage, new_run_dir
 from churnlens.sources import csv as csv_io
 from churnlens.sources.catalog import replace_table
 
@@ -20,14 +21,22 @@ FEATURES_SQL = f"SELECT {FEATURE_COLUMNS_SQL} FROM ({features_sql()})"
 
 
 def build_features(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                   as_of: dt.date = EXPORT_DAY, budget: int = LLM_BUDGET) -> DataFrame:
+                   as_of: dt.date = EXPORT_DAY, budget: int = LLM_BUDGET,
+                   client_factory: Callable[[], enrichment.Client] | None = None) -> DataFrame:
     """Build the feature table, store it (replacing it whole) and write it as one headed CSV.
 
     Returns the stored table.  The CSV holds the same rows ordered by
     (customer_id, subscription_age_days desc, ...), the table's customer order.
+    Scores come from the recorded reply log, or from a language model if
+    ``client_factory`` is given (see ``enrichment.invoke_model``).
     """
     out = output_dir or new_run_dir(spark, "build_features")
-    table = features.feature_table(common.scored_features(spark, source_dir, as_of, budget))
+    if client_factory is None:
+        rows = common.scored_features(spark, source_dir, as_of, budget)
+    else:
+        base = _unscored(spark, source_dir, as_of)
+        rows = enrichment.score_with_model(base, client_factory, budget, f"{out}/replies")
+    table = features.feature_table(rows)
     stored = replace_table(table, "features", f"{out}/features")
     csv_io.write_csv(stored, f"{out}/features_csv", order_by=features.first_rows_order())
     return stored
@@ -39,52 +48,63 @@ def llm_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrichment.render_prompts(rows).select("customer_id", "prompt")
 
 
-def _unscored(spark: SparkSession, source_dir: str) -> DataFrame:
+def _unscored(spark: SparkSession, source_dir: str, as_of: dt.date) -> DataFrame:
+    """Feature rows without scores, stored once: the pick and the final rows both read them."""
     t = common.tables(spark, source_dir)
-    return features.base_features(
-        t.customers,
-        versions.current_subscriptions(t.subscriptions),
-        versions.current_invoices(t.invoices),
-        EXPORT_DAY,
+    return cut_lineage(
+        features.base_features(
+            t.customers,
+            versions.current_subscriptions(t.subscriptions),
+            versions.current_invoices(t.invoices),
+            as_of,
+        )
     )
 
 
 def llm_invoke(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-               budget: int = LLM_BUDGET) -> DataFrame:
+               budget: int = LLM_BUDGET, as_of: dt.date = EXPORT_DAY,
+               client_factory: Callable[[], enrichment.Client] | None = None) -> DataFrame:
     """Send the first ``budget`` feature rows' prompts to the model and store the raw replies.
 
-    The recorded reply log stands in for the model here (see ``RecordedReplies``).
+    Without a ``client_factory`` the recorded reply log stands in for the model
+    (see ``RecordedReplies``).
     """
     out = output_dir or new_run_dir(spark, "llm_invoke")
-    t = common.tables(spark, source_dir)
-    picks = enrichment.render_prompts(enrichment.pick_rows(_unscored(spark, source_dir), budget))
-    requests = enrichment.attach_recorded_replies(picks, t.risk_replies)
-    replies = enrichment.invoke_model(
-        requests,
-        enrichment.RecordedReplies(),
-        context=("recorded_reply", "recorded_error", "has_recording"),
-        rate_per_second=None,
-    )
+    requests = enrichment.render_prompts(enrichment.pick_rows(_unscored(spark, source_dir, as_of), budget))
+    if client_factory is None:
+        requests = enrichment.attach_recorded_replies(requests, common.tables(spark, source_dir).risk_replies)
+        replies = enrichment.invoke_model(
+            requests,
+            enrichment.RecordedReplies(),
+            context=("recorded_reply", "recorded_error", "has_recording"),
+            rate_per_second=None,
+        )
+    else:
+        replies = enrichment.invoke_model(requests, client_factory)
     replies.write.mode("overwrite").parquet(f"{out}/replies")
     return spark.read.parquet(f"{out}/replies")
 
 
 def llm_enrich(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-               budget: int = LLM_BUDGET) -> DataFrame:
+               budget: int = LLM_BUDGET, as_of: dt.date = EXPORT_DAY,
+               client_factory: Callable[[], enrichment.Client] | None = None) -> DataFrame:
     """Score the first ``budget`` feature rows through the model path; every row is kept.
 
-    The replies are stored before they are read; the recorded reply log stands in
-    for the model.
+    The replies are stored before they are read.  Without a ``client_factory``
+    the recorded reply log stands in for the model.
     """
     out = output_dir or new_run_dir(spark, "llm_enrich")
-    t = common.tables(spark, source_dir)
-    base = _unscored(spark, source_dir)
-    context = enrichment.attach_recorded_replies(
-        enrichment.pick_rows(base.select("customer_id", "subscription_id"), budget), t.risk_replies
-    ).select("customer_id", "recorded_reply", "recorded_error", "has_recording").distinct()
-    scored = enrichment.score_with_model(
-        base, enrichment.RecordedReplies(), budget, f"{out}/replies", context=context, rate_per_second=None
-    )
+    base = _unscored(spark, source_dir, as_of)
+    if client_factory is None:
+        context = enrichment.attach_recorded_replies(
+            enrichment.pick_rows(base.select("customer_id", "subscription_id"), budget),
+            common.tables(spark, source_dir).risk_replies,
+        ).select("customer_id", "recorded_reply", "recorded_error", "has_recording").distinct()
+        scored = enrichment.score_with_model(
+            base, enrichment.RecordedReplies(), budget, f"{out}/replies", context=context, rate_per_second=None
+        )
+    else:
+        scored = enrichment.score_with_model(base, client_factory, budget, f"{out}/replies")
     return scored.select("customer_id", "subscription_id", "llm_risk_score", "llm_status")
 
 

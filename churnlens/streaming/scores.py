@@ -156,9 +156,16 @@ def run_churn_scores(spark: SparkSession, source_dir: str, model_path: str, out_
     return _run(invoice_versions_stream(invoices, ROLLUP_CONTRIBUTIONS), sink, f"{out_dir}/checkpoint", trigger)
 
 
-def streaming_churn_scores(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a current churn-score table while the invoice log streams in, using the saved model."""
+def streaming_churn_scores(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                           model_path: str | None = None, as_of: dt.date = EXPORT_DAY,
+                           budget: int = LLM_BUDGET) -> DataFrame:
+    """Keep a current churn-score table while the invoice log streams in, using the saved model.
+
+    With ``model_path`` that model is used and nothing is fitted.
+    """
     out = output_dir or new_run_dir(spark, "streaming_churn_scores")
-    model.save_model(trained_model(spark, source_dir).model, f"{out}/model")
-    run_churn_scores(spark, source_dir, f"{out}/model", out, EXPORT_DAY, LLM_BUDGET)
+    if model_path is None:
+        model_path = f"{out}/model"
+        model.save_model(trained_model(spark, source_dir, as_of, budget).model, model_path)
+    run_churn_scores(spark, source_dir, model_path, out, as_of, budget)
     return current_scores(spark, out)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions import replies as R
 from churnlens.operators import enrichment, features, versions
+from churnlens.plans import feature_jobs
 from tests.conftest import customers_df, invoices_df, replies_df, subscriptions_df, ts
 
 AS_OF = dt.date(2026, 7, 1)
@@ -158,3 +159,16 @@ def test_current_subscriptions_keep_two_per_customer(spark):
             ("sub_c1", "c1", " Cancelled", 499, "2026-01-01", 1, ts("2026-04-01"))]
     got = versions.current_subscriptions(subscriptions_df(spark, subs)).collect()
     assert sorted((r["subscription_id"], r["status"]) for r in got) == [("sub_c1", " Cancelled"), ("sub_c1_2", "active")]
+
+
+def test_feature_jobs_ask_a_given_model_client(spark, sf001, scratch):
+    def client():
+        return lambda prompt, context: "7"  # a reply made up for the test
+
+    features = feature_jobs.build_features(spark, sf001, f"{scratch}/f", budget=2, client_factory=client)
+    assert features.groupBy("llm_risk_score").count().where("llm_risk_score <> -1").collect() == [(7, 2)]
+    replies = feature_jobs.llm_invoke(spark, sf001, f"{scratch}/i", budget=2, client_factory=client)
+    assert [r["reply_text"] for r in replies.collect()] == ["7", "7"]
+    enriched = feature_jobs.llm_enrich(spark, sf001, f"{scratch}/e", budget=2, client_factory=client)
+    assert enriched.where("llm_risk_score = 7").count() == 2
+    assert enriched.count() == features.count()

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from churnlens.operators import quality, versions
 from churnlens.plans import feature_jobs as fj
 from churnlens.plans import reports as rp
 
@@ -83,3 +85,49 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, sf001):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", prior)
+
+
+HOT_JOINS = {
+    "invoice_reasons": lambda i, c, s: quality.invoice_reasons(i, c),
+    "orphan_invoices": lambda i, c, s: quality.orphan_invoices(versions.current_invoices(i), c),
+    "invoices_after_cancellation": lambda i, c, s: quality.invoices_after_cancellation(
+        versions.current_invoices(i), versions.current_subscriptions(s)
+    ),
+}
+
+
+@pytest.mark.parametrize("name", sorted(HOT_JOINS))
+def test_a_customer_with_many_invoices_is_split_in_joins(spark, name):
+    """One customer has most invoices, and no side is small enough to broadcast."""
+    def at(day):
+        return F.lit(day).cast("timestamp")
+
+    hot = F.when(F.col("id") % 10 < 8, 7).otherwise(F.col("id") % 2000)
+    invoices = spark.range(0, 60_000, 1, 6).select(
+        F.format_string("i%s", "id").alias("invoice_id"), F.format_string("c%s", hot).alias("customer_id"),
+        F.lit(5).alias("amount_due"), F.lit(5).alias("amount_paid"), F.lit("paid").alias("status"),
+        at("2026-01-01").cast("date").alias("created_at"), at("2026-01-02").alias("updated_at"),
+    )
+    customers = spark.range(1500).select(F.format_string("c%s", "id").alias("customer_id"))
+    subscriptions = customers.select(
+        F.col("customer_id").alias("subscription_id"), "customer_id", F.lit("cancelled").alias("status"),
+        at("2025-06-01").cast("date").alias("current_period_end"), at("2025-06-01").alias("updated_at"),
+    )
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",  # keeps several map tasks before the join
+    }
+    prior = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        rows = HOT_JOINS[name](invoices, customers, subscriptions)
+        rows.collect()
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in prior.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
