@@ -9,12 +9,14 @@ import numpy as np
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|svg|select|button|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea|iframe)(?=[\s/>])[^>]*>(?:(?<=/>)|.*?(?:</\1\s*>|\Z))"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>"
     r"|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
+# Left out with all they hold; without an end tag only the start tag is.
+HIDDEN = frozenset("noscript template svg select button object".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr del input".split()
@@ -53,6 +55,20 @@ _MAIN = re.compile(r'data-main="(\d)"')
 N_FEATURES = 2 * GROUPS + 2 * len(ATTRIBUTE_WORDS) + 14
 
 
+def _hidden_parts(tokens: list[re.Match]) -> dict[int, int]:
+    """Where each hidden element starts and ends, as places in the page; the innermost open one takes an end tag."""
+    open_: dict[str, list[int]] = {tag: [] for tag in HIDDEN}
+    ends = {}
+    for m in tokens:
+        if m[3] and (tag := m[3].lower()) in HIDDEN:
+            if not m[2]:
+                if tag != "svg" or not m[4].endswith("/"):
+                    open_[tag].append(m.start())
+            elif open_[tag]:
+                ends[open_[tag].pop()] = m.end()
+    return ends
+
+
 class Page:
     """Block elements in page order (element 0 is the page) and their text blocks."""
 
@@ -73,7 +89,11 @@ class Page:
                     self.blocks.append((stack[-1], joined))
                 text.clear()
 
-        for m in _TOKEN.finditer(html):
+        tokens = list(_TOKEN.finditer(html))
+        hidden, shown_from = _hidden_parts(tokens), 0
+        for m in tokens:
+            if m.start() < shown_from:
+                continue
             raw = m[5]
             if raw is not None:
                 text.append(unescape(raw) if "&" in raw else raw)
@@ -83,6 +103,9 @@ class Page:
             if m[3] is None:
                 continue
             tag, closing = m[3].lower(), bool(m[2])
+            if tag in HIDDEN:
+                shown_from = hidden.get(m.start(), 0)
+                continue
             if tag in INLINE:
                 self.inline[stack[-1]] += 1
                 if tag == "a":

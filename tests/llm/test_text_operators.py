@@ -86,6 +86,15 @@ def test_url_rules_and_words(spark):
         ("cheappills.example.com", "", None, "block"), ("garden.example.com", "/x", None, "allow")]
 
 
+@pytest.mark.parametrize("start", [
+    '<svg class="logo"/>', "<button-group>", "<button>", "<select>", "<svg><title/></svg>", "<svg><svg></svg>no</svg>",
+    "<template>no<template>no</template>no</template>", "<script>no</script>", "<object><p>no</object>",
+])
+def test_hidden_elements_end_where_they_should(start):
+    page = html_tree.Page(f"<header>{start}</header><article><p>One.</p><button>no</button><p>Two.</p></article>")
+    assert [text for _, text in page.blocks] == ["One.", "Two."]
+
+
 def test_main_text_of_unseen_layouts(spark):
     model = html_extraction.fit_page_model(spark, pages=500)
     right = 0
