@@ -7,7 +7,8 @@ probable sequence of known words (a Viterbi search over a unigram model), and a
 multinomial naive Bayes model compares how often blocked and ordinary addresses
 use the words of host and path.
 
-Both models are counted over all addresses.  Addresses whose split host holds
+Both models are counted over all addresses and stay tables: names and addresses
+are joined with the words they hold, so no word is left out.  Addresses whose split host holds
 one of the ``seeds`` (words of trades that fill the web with junk) are the
 blocked class; naive Bayes then spreads the verdict to the words they share.
 """
@@ -16,11 +17,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType
 
 from churnlens.session import cut_lineage
 
@@ -39,8 +41,6 @@ WEAK = frozenset("cheap clicks farm free bonus coupon loan promo track tracker w
 SEED_COUNT = 10
 
 LONGEST_WORD = 20
-# Words of the unigram model kept for splitting, by count; a fixed bound on what tasks receive.
-VOCABULARY = 50_000
 
 
 def host_of(url: Column) -> Column:
@@ -101,11 +101,6 @@ def is_seeded(words: Iterable[str]) -> bool:
     return bool(found - WEAK) or len(found) > 1
 
 
-def _tokens(host: str, path: str, cost: dict[str, float], unknown: float) -> tuple[list[str], list[str]]:
-    own = [w for run in re.findall(r"[^\W\d_]+", host) for w in split_words(run, cost, unknown)]
-    return [f"host:{w}" for w in own], [f"path:{w}" for w in re.findall(r"[^\W\d_]+", path.lower())]
-
-
 def _runs_together(name: str, words: set[str]) -> bool:
     """Whether a name consists of two or more of ``words``, each of three letters at least."""
     reached = {0}
@@ -115,8 +110,35 @@ def _runs_together(name: str, words: set[str]) -> bool:
     return len(name) in reached
 
 
-def _word_costs(parts: DataFrame) -> tuple[dict[str, float], float]:
-    """Unigram costs of the words that paths and hyphenated hosts spell out, of the seeds, and of plain host names.
+def _with_words(names: DataFrame, words: DataFrame) -> DataFrame:
+    """Add to each distinct name the ``words`` found anywhere in it, and their counts n."""
+    piece = F.expr(
+        "explode(array_distinct(flatten(transform(sequence(1, length(name) - 1), i -> "
+        f"transform(sequence(2, least({LONGEST_WORD}, length(name) - i + 1)), k -> substring(name, i, k))))))"
+    )
+    pieces = names.filter(F.length("name") > 1).select("name", piece.alias("word"))
+    found = pieces.join(words.select("word", "n"), "word").groupBy("name")
+    found = found.agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("counts"))
+    return names.join(found, "name", "left")
+
+
+@F.pandas_udf(BooleanType())
+def _only_runs_together(names: pd.Series, words: pd.Series) -> pd.Series:
+    return pd.Series([w is not None and _runs_together(name, set(w)) for name, w in zip(names, words)], dtype=bool)
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _letter_runs(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: re.findall(r"[^\W\d_]+", text))
+
+
+@F.pandas_udf(BooleanType())
+def _is_junk(words: pd.Series) -> pd.Series:
+    return words.map(is_seeded).astype(bool)
+
+
+def _word_counts(parts: DataFrame) -> DataFrame:
+    """Words and their counts n: those that paths and hyphenated hosts spell out, the seeds, and plain host names.
 
     A plain host name is no word if it only runs other words together.
     """
@@ -124,15 +146,32 @@ def _word_costs(parts: DataFrame) -> tuple[dict[str, float], float]:
     spelt = names.filter("name like '%-%'").unionByName(parts.select(F.lower("path").alias("name"), "n"))
     spelt = spelt.select(F.explode(F.split("name", r"[^\p{L}]+")).alias("word"), "n", F.lit(False).alias("plain"))
     plain = names.filter("name not like '%-%'").select(F.col("name").alias("word"), "n", F.lit(True).alias("plain"))
-    words = spelt.unionByName(plain).filter(F.length("word").between(2, LONGEST_WORD))
-    counts = words.groupBy("word").agg(F.sum("n").alias("n"), F.min("plain").alias("plain"))
-    rows = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    known = {r["word"] for r in rows if not r["plain"]} | set(SEEDS)
-    top = {r["word"]: r["n"] for r in rows if not r["plain"] or not _runs_together(r["word"], known)}
-    for seed in SEEDS:
-        top[seed] = top.get(seed, 0) + 1
-    total = sum(top.values())
-    return {w: -math.log(n / total) for w, n in top.items()}, math.log(total) + 1
+    seeds = parts.sparkSession.createDataFrame([(w, 1, False) for w in SEEDS], "word string, n bigint, plain boolean")
+    words = spelt.unionByName(plain).filter(F.length("word").between(2, LONGEST_WORD)).unionByName(seeds)
+    counts = cut_lineage(words.groupBy("word").agg(F.sum("n").alias("n"), F.min("plain").alias("plain")))
+    known = counts.filter("not plain").select("word", "n")
+    plain = _with_words(counts.filter("plain").select(F.col("word").alias("name"), F.col("n").alias("uses")), known)
+    plain = plain.filter(~_only_runs_together("name", "words")).select(F.col("name").alias("word"), F.col("uses").alias("n"))
+    return cut_lineage(known.unionByName(plain))
+
+
+def _host_words(parts: DataFrame) -> DataFrame:
+    """The words of every distinct host, in order: host, own."""
+    words = _word_counts(parts)
+    total = words.agg(F.sum("n")).first()[0]
+
+    @F.pandas_udf("array<string>")
+    def split(names: pd.Series, found: pd.Series, counts: pd.Series) -> pd.Series:
+        out = []
+        for name, known, uses in zip(names, found, counts):
+            cost = {} if known is None else {w: -math.log(n / total) for w, n in zip(known, uses)}
+            out.append(split_words(name, cost, math.log(total) + 1))
+        return pd.Series(out, dtype=object)
+
+    runs = cut_lineage(parts.select("host").distinct().select("host", F.posexplode(_letter_runs("host")).alias("at", "name")))
+    pieces = _with_words(runs.select("name").distinct(), words).select("name", split("name", "words", "counts").alias("own"))
+    ordered = F.sort_array(F.collect_list(F.struct("at", "own")))
+    return runs.join(pieces, "name").groupBy("host").agg(F.flatten(ordered["own"]).alias("own"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
@@ -146,45 +185,45 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
     rules = RULES if rules is None else rules
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     # Paths count without their numbers, which leaves few distinct ones per host.
-    named = urls.select("host", F.regexp_replace("path", r"[0-9]+", "0").alias("path"))
-    parts = cut_lineage(named.groupBy("host", "path").agg(F.count("*").alias("n")))
-    cost, unknown = _word_costs(parts)
-
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for host, path, n in zip(batch["host"], batch["path"], batch["n"]):
-                own, rest = _tokens(host, path, cost, unknown)
-                junk = is_seeded(w[5:] for w in own)
-                rows += [(t, n * junk, n * (not junk)) for t in own + rest]
-            yield pd.DataFrame(rows, columns=["token", "junk", "fine"]).astype({"junk": "int64", "fine": "int64"})
-
+    urls = urls.withColumn("plain_path", F.regexp_replace("path", r"[0-9]+", "0"))
+    parts = cut_lineage(urls.groupBy("host", F.col("plain_path").alias("path")).agg(F.count("*").alias("n")))
+    own = F.coalesce("own", F.array().cast("array<string>"))
+    tokens = F.concat(
+        F.transform(own, lambda w: F.concat(F.lit("host:"), w)),
+        F.transform(_letter_runs(F.lower("path")), lambda w: F.concat(F.lit("path:"), w)),
+    )
+    hosts = _host_words(parts).withColumn("seeded", _is_junk("own"))
+    parts = cut_lineage(
+        parts.join(hosts, "host", "left").select(
+            "host", "path", "n", F.coalesce("seeded", F.lit(False)).alias("seeded"),
+            F.col("own").isNotNull().alias("named"), tokens.alias("tokens"),
+        )
+    )
+    used = parts.select("host", "path", "n", "seeded", F.explode("tokens").alias("token"))
     counts = cut_lineage(
-        parts.mapInPandas(tokens, "token string, junk bigint, fine bigint")
-        .groupBy("token")
-        .agg(F.sum("junk").alias("junk"), F.sum("fine").alias("fine"))
+        used.groupBy("token").agg(
+            F.sum(F.when(F.col("seeded"), F.col("n")).otherwise(0)).alias("junk"),
+            F.sum(F.when(F.col("seeded"), 0).otherwise(F.col("n"))).alias("fine"),
+        )
     )
     size, junk, fine = counts.agg(
         F.count("*"), F.coalesce(F.sum("junk"), F.lit(0)), F.coalesce(F.sum("fine"), F.lit(0))
     ).first()
     even = math.log((fine + size + 1) / (junk + size + 1))
-    top = counts.orderBy(F.desc(F.abs(F.log((F.col("junk") + 1) / (F.col("fine") + 1)))), "token").limit(VOCABULARY)
-    odds = {r["token"]: math.log((r["junk"] + 1) / (r["fine"] + 1)) + even for r in top.collect()}
-    for seed in set(SEEDS) - WEAK:
-        token = f"host:{seed}"
-        odds[token] = max(odds.get(token, 0.0), math.log(SEED_COUNT) + max(even, 0.0))
+    odds = F.log((F.col("junk") + 1) / (F.col("fine") + 1)) + even
+    strong = F.col("token").isin([f"host:{seed}" for seed in sorted(set(SEEDS) - WEAK)])
+    least = F.lit(math.log(SEED_COUNT) + max(even, 0.0))
+    odds = counts.select("token", F.when(strong, F.greatest(odds, least)).otherwise(odds).alias("odds"))
     prior = math.log((junk + SEED_COUNT) / (fine + SEED_COUNT))
-
-    @F.pandas_udf("double")
-    def score(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        out = []
-        for host, path in zip(hosts, paths):
-            own, rest = _tokens(host, path, cost, unknown)
-            out.append(prior + sum(odds.get(t, 0.0) for t in own + rest) if own else min(prior, 0.0))
-        return pd.Series(out, dtype="float64")
+    scores = cut_lineage(
+        used.filter("host != ''").join(odds, "token").groupBy("host", "path").agg(F.sum("odds").alias("odds"))
+        .join(parts.filter("named").select("host", "path"), ["host", "path"], "left_semi")
+        .select("host", F.col("path").alias("plain_path"), (F.col("odds") + prior).alias("junk_score"))
+    )
+    urls = urls.join(scores, ["host", "plain_path"], "left")
 
     judged = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn(
-        "junk_score", score("host", "path")
+        "junk_score", F.coalesce("junk_score", F.lit(min(prior, 0.0)))
     )
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.llm import (
     html_extraction,
@@ -86,6 +87,18 @@ def test_url_rules_and_words(spark):
         ("cheappills.example.com", "", None, "block"), ("garden.example.com", "/x", None, "allow")]
 
 
+def test_rare_words_of_blocked_addresses_count_among_many_others(spark):
+    # Made up: 60,000 ordinary words used three times each, and one word seen twice, on blocked hosts only.
+    word = F.translate(F.lpad(F.col("id").cast("string"), 5, "0"), "0123456789", "bcdfghjklm")
+    pages = spark.range(60_000).select(F.concat(F.lit("http://site.org/"), word).alias("url"))
+    pages = pages.unionByName(pages).unionByName(pages)
+    rare = [(f"http://{host}/zulu",) for host in ("casino.biz", "poker.biz", "plain.info")] + [("http://plain.info/",)]
+    pages = pages.unionByName(spark.createDataFrame(rare, "url string")).withColumn("page_id", F.lit(1))
+    got = url_filter.judge_urls(pages, {}).filter("host = 'plain.info'")
+    score = {r.path: r.junk_score for r in got.collect()}
+    assert score["/zulu"] > score["/"] + 1
+
+
 @pytest.mark.parametrize("start", [
     '<svg class="logo"/>', "<button-group>", "<button>", "<select>", "<svg><title/></svg>", "<svg><svg></svg>no</svg>",
     "<template>no<template>no</template>no</template>", "<script>no</script>", "<object><p>no</object>",
