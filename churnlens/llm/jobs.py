@@ -20,6 +20,7 @@ from churnlens.llm import (
     quality_model,
     quality_rules,
     secret_scan,
+    source_divergence,
     toxicity,
     url_filter,
 )
@@ -106,3 +107,8 @@ def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms that mark each source."""
+    return source_divergence.compare_sources(_table(spark, source_dir, "documents"))
