@@ -18,7 +18,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 K = 32
 S = 8
 INNER = K - S + 1
+# Rows whose texts a task holds as Python strings at once.
+BLOCK = 256
 
 _U = np.uint64
 
@@ -120,7 +122,7 @@ def add_fingerprints(docs: DataFrame, texts: dict[str, str], compared: dict[str,
     for name in compared:
         schema = schema.add(name, "double")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, str] = {}  # a text may come again in the next row
 
         def of(text: str) -> str:
@@ -131,12 +133,15 @@ def add_fingerprints(docs: DataFrame, texts: dict[str, str], compared: dict[str,
             return known[text]
 
         for batch in batches:
-            rows = []
-            for values in zip(*(batch[c] for c in used)):
-                prints = dict(zip(used, map(of, values)))
-                rows.append([prints[c] for c in texts.values()] + [likeness(prints[a], prints[b]) for a, b in compared.values()])
-            added = pd.DataFrame(rows, columns=[*texts, *compared], index=batch.index)
-            yield pd.concat([batch.drop(columns=used), added], axis=1)
+            for begin in range(0, len(batch), BLOCK):
+                block = batch.slice(begin, BLOCK)
+                rows = []
+                for values in zip(*(block[c].to_pylist() for c in used)):
+                    prints = dict(zip(used, map(of, values)))
+                    rows.append([prints[c] for c in texts.values()] + [likeness(prints[a], prints[b]) for a, b in compared.values()])
+                added = [pa.array(c, pa.string() if i < len(texts) else pa.float64()) for i, c in enumerate(zip(*rows))]
+                others = [c for c in block.schema.names if c not in used]
+                yield pa.RecordBatch.from_arrays([*(block[c] for c in others), *added], [*others, *texts, *compared])
 
     filled = docs.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in used})
-    return filled.mapInPandas(run, schema)
+    return filled.mapInArrow(run, schema)
