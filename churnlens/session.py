@@ -8,6 +8,7 @@ paths, or derive them from the shared folder the cluster names in
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -39,6 +40,10 @@ def is_missing_path(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
+# Folders written by cut_lineage in this process, by the DataFrame that reads them.
+_stored: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def cut_lineage(df):
     """Materialise ``df`` once as Parquet in the shared folder and continue from the files.
 
@@ -51,4 +56,19 @@ def cut_lineage(df):
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/churnlens/lineage/{uuid.uuid4().hex}"
     df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _stored[stored] = path
+    return stored
+
+
+def drop_stored(*frames) -> None:
+    """Delete the files behind results of :func:`cut_lineage` that nothing will read again.
+
+    Frames from elsewhere, and None, are left alone.
+    """
+    for df in frames:
+        path = _stored.pop(df, None) if df is not None else None
+        if path:
+            spark = df.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
