@@ -11,19 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.session import cut_lineage
+from churnlens.session import cut_lineage, drop_stored
 
 
 def _star(links: DataFrame, smaller: bool) -> DataFrame:
-    """Link the neighbours of each node a to the least node around it."""
+    """Link the neighbours of each node a to the least node around it; stored, and ``links`` is deleted."""
+    given = links
     if not smaller:
         links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = cut_lineage(links.groupBy(F.col("a").alias("of")).agg(F.least(F.min("b"), F.col("of")).alias("least")))
     near = links.join(least, F.col("a") == F.col("of"))
     if smaller:
         moved = near.select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a > b")
-        return moved.unionByName(least.select(F.col("of").alias("a"), F.col("least").alias("b"))).distinct()
-    return near.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        moved = moved.unionByName(least.select(F.col("of").alias("a"), F.col("least").alias("b")))
+    else:
+        moved = near.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = cut_lineage(moved.distinct())
+    drop_stored(given, least)
+    return moved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,4 +42,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        links, before = cut_lineage(_star(_star(links, smaller=False), smaller=True)), state
+        links, before = _star(_star(links, smaller=False), smaller=True), state
