@@ -1,8 +1,9 @@
 """Language-model risk scores for feature rows.
 
 A language model is asked, per feature row, for a churn risk from 1 to 10.  The
-calls are expensive and rate limited, so only the first ``budget`` rows in key
-order are asked; every other row keeps the unscored marker -1.
+calls are expensive and rate limited, so by default only the first ``budget``
+rows in key order are asked; every other row keeps the unscored marker -1.
+:func:`score_every_row` asks for all rows, once per distinct prompt.
 
 The model itself is supplied by the caller as a client factory.  Calls run on
 executors through ``mapInPandas``: one client and one share of the rate limit per
@@ -23,9 +24,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from churnlens.functions import replies as R
 from churnlens.schemas import FALLBACK_SCORE, UNSCORED
+from churnlens.session import cut_lineage, drop_stored, is_missing_path
 
 # --- recorded replies ---------------------------------------------------------------------
 
@@ -279,3 +282,56 @@ def score_with_model(
     parsed = R.parse_reply("reply_text", "error")
     scored = stored.select(*PICK_ORDER, parsed["score"].alias("score"), parsed["status"].alias("status"))
     return attach_scores(features, scored)
+
+
+# Calls after which the replies are stored: what a stopped run loses at most.
+CALLS_PER_STORE = 10_000
+
+
+def _stored_replies(spark, replies_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(replies_path)
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return None
+
+
+def ask_missing_prompts(
+    prompts: DataFrame,
+    client_factory: Callable[[], Client],
+    replies_path: str,
+    rate_per_second: float | None = 1.0,
+    partitions: int = 4,
+    calls_per_store: int = CALLS_PER_STORE,
+) -> DataFrame:
+    """Ask the model for every distinct prompt without a stored reply; return all stored replies.
+
+    The reply store at ``replies_path`` grows by a share of the prompts at a time,
+    so a run that was stopped asks only for what it had not stored.  A failed call
+    is stored with its error and not asked again.
+    """
+    spark = prompts.sparkSession
+    wanted, stored = prompts.select("prompt").distinct(), _stored_replies(spark, replies_path)
+    missing = cut_lineage(wanted if stored is None else wanted.join(stored, "prompt", "left_anti"))
+    shares = -(-missing.count() // calls_per_store)
+    for share in range(shares):
+        own = missing.where(F.pmod(F.xxhash64("prompt"), F.lit(shares)) == share)
+        replies = invoke_model(own, client_factory, keep=(), rate_per_second=rate_per_second, partitions=partitions)
+        replies.write.mode("append").parquet(replies_path)
+    if not shares and stored is None:  # no rows to ask for
+        invoke_model(missing, client_factory, keep=(), partitions=1).write.mode("append").parquet(replies_path)
+    drop_stored(missing)
+    return spark.read.parquet(replies_path)
+
+
+def score_every_row(features: DataFrame, client_factory: Callable[[], Client], replies_path: str, **calls) -> DataFrame:
+    """Give every feature row the model's score and status; equal prompts share one call.
+
+    ``calls`` are the settings of :func:`ask_missing_prompts`.
+    """
+    rows = render_prompts(features)
+    replies = ask_missing_prompts(rows, client_factory, replies_path, **calls)
+    parsed = R.parse_reply("reply_text", "error")
+    scores = replies.select("prompt", parsed["score"].alias("llm_risk_score"), parsed["status"].alias("llm_status"))
+    return rows.join(scores, "prompt").drop("prompt")

@@ -90,7 +90,7 @@ def scored_rows(features: DataFrame) -> DataFrame:
 
 
 def first_rows_order() -> list:
-    """Customer order: customer_id, then longest tenure, then plan amount, label and score."""
+    """Order of the exported table, which has no subscription_id: customer_id, then longest tenure, then plan amount, label and score."""
     return [
         F.col("customer_id").asc(),
         F.col("subscription_age_days").desc(),
@@ -100,9 +100,9 @@ def first_rows_order() -> list:
     ]
 
 
-def first_rows(features: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` feature rows in customer order (a distributed top-k)."""
-    return features.orderBy(*first_rows_order()).limit(int(n))
+def first_rows(keyed_features: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` feature rows by customer_id and subscription_id, the rows that a language model is asked about."""
+    return feature_table(enrichment.pick_rows(keyed_features, n))
 
 
 def point_in_time_features(

@@ -124,13 +124,15 @@ def split_rows(features: DataFrame, test_share: float = TEST_SHARE, seed: int =
 
 # --- fitting ----------------------------------------------------------------------------------------
 
-def _preprocessing(spark: SparkSession, fill: float) -> list:
+def _preprocessing(spark: SparkSession, fill: float, inputs: list[str]) -> list:
+    if "llm_risk_score" not in inputs:
+        return [VectorAssembler(inputCols=inputs, outputCol="features_vec", handleInvalid="error")]
     cast = SQLTransformer(statement=f"SELECT *, CAST(llm_risk_score AS DOUBLE) AS {_SCORE_INPUT} FROM __THIS__")
     one = spark.createDataFrame([(float(fill),)], T.StructType([T.StructField(_SCORE_INPUT, T.DoubleType())]))
     imputer = Imputer(strategy="mean", missingValue=float(UNSCORED), inputCols=[_SCORE_INPUT],
                       outputCols=[_SCORE_FILLED]).fit(one)
     assembler = VectorAssembler(
-        inputCols=[c if c != "llm_risk_score" else _SCORE_FILLED for c in MODEL_INPUTS],
+        inputCols=[c if c != "llm_risk_score" else _SCORE_FILLED for c in inputs],
         outputCol="features_vec",
         handleInvalid="error",
     )
@@ -142,19 +144,20 @@ def training_partitions(rows: int) -> int:
 
 
 def fit_forest(train_rows: DataFrame, fill: float, trees: int = TREES, seed: int = SEED,
-               max_depth: int = MAX_DEPTH, partitions: int | None = None) -> PipelineModel:
-    """Fit preprocessing + random forest on the training rows (label is_churned).
+               max_depth: int = MAX_DEPTH, partitions: int | None = None, inputs: list[str] = MODEL_INPUTS,
+               label: str = LABEL) -> PipelineModel:
+    """Fit preprocessing + random forest on the training rows (label is_churned unless another is named).
 
     ``partitions`` defaults to a count derived from the number of training rows.
     """
     spark = train_rows.sparkSession
     if partitions is None:
         partitions = training_partitions(train_rows.count())
-    pre = PipelineModel(stages=_preprocessing(spark, fill))
+    pre = PipelineModel(stages=_preprocessing(spark, fill, inputs))
     canonical = (
         train_rows.repartition(partitions, "subscription_id")
         .sortWithinPartitions("subscription_id")
-        .withColumn("label_d", F.col(LABEL).cast("double"))
+        .withColumn("label_d", F.col(label).cast("double"))
     )
     prepared = pre.transform(canonical).select("features_vec", "label_d")
     forest = RandomForestClassifier(

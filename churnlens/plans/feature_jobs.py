@@ -13,6 +13,7 @@ from churnlens.operators import enrichment, features, model, profiles, quality,
 from churnlens.plans import common
 from churnlens.plans.common import EXPORT_DAY, LLM_BUDGET
 from churnlens.plans.sql import FEATURE_COLUMNS_SQL, features_sql
+from churnlens.schemas import FEATURE_COLUMNS
 from churnlens.session import cut_lineage, new_run_dir
 from churnlens.sources import csv as csv_io
 from churnlens.sources.catalog import replace_table
@@ -108,6 +109,23 @@ def llm_enrich(spark: SparkSession, source_dir: str, output_dir: str | None = No
     return scored.select("customer_id", "subscription_id", "llm_risk_score", "llm_status")
 
 
+def score_all_with_llm(spark: SparkSession, source_dir: str, client_factory: Callable[[], enrichment.Client],
+                       output_dir: str | None = None, as_of: dt.date = EXPORT_DAY,
+                       rate_per_second: float | None = 1.0, partitions: int = 4) -> DataFrame:
+    """The feature table with a language model's score for every row, stored.
+
+    Rows with equal prompts share one call.  Replies are kept under the output
+    folder: a run that was stopped goes on with the same ``output_dir`` and asks
+    only for the missing ones.
+    """
+    out = output_dir or new_run_dir(spark, "score_all_with_llm")
+    scored = enrichment.score_every_row(_unscored(spark, source_dir, as_of), client_factory, f"{out}/replies",
+                                        rate_per_second=rate_per_second, partitions=partitions)
+    table = scored.select("subscription_id", *FEATURE_COLUMNS, "llm_status")
+    table.write.mode("overwrite").parquet(f"{out}/features")
+    return spark.read.parquet(f"{out}/features")
+
+
 LLM_ENRICH_SQL = f"SELECT customer_id, subscription_id, llm_risk_score, llm_status FROM ({features_sql()})"
 
 
@@ -161,13 +179,13 @@ SCORED_ROWS_SQL = f"SELECT {FEATURE_COLUMNS_SQL} FROM ({features_sql()}) WHERE l
 
 
 def first_customers(spark: SparkSession, source_dir: str, n: int = LLM_BUDGET) -> DataFrame:
-    """The first n feature rows in customer order."""
-    return features.first_rows(common.feature_rows(spark, source_dir), n)
+    """The first n feature rows by customer_id and subscription_id."""
+    return features.first_rows(common.scored_features(spark, source_dir), n)
 
 
 FIRST_CUSTOMERS_SQL = f"""
     SELECT {FEATURE_COLUMNS_SQL} FROM ({features_sql()})
-    ORDER BY customer_id, subscription_age_days DESC, plan_amount, is_churned, llm_risk_score LIMIT 20"""
+    ORDER BY customer_id, subscription_id LIMIT 20"""
 
 
 def label_balance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from churnlens import schemas
-from churnlens.operators import enrichment, evaluation, features, model, profiles, scoring, versions
+from churnlens.operators import attribution, enrichment, evaluation, features, model, profiles, scoring, versions
 from churnlens.plans import common
 from churnlens.plans.common import EXPORT_DAY, LLM_BUDGET
 from churnlens.plans.storage_jobs import attach_stored, ingest_billing
@@ -224,6 +224,42 @@ def risk_band_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.risk_band_calibration(score_customers(spark, source_dir))
 
 
+def explain_churn_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every still-active subscription, how much each model input moves its churn probability.
+
+    Every input is compared with its median over all feature rows, churned ones
+    included.  Rank 1 is the input that raises the probability most.
+    """
+    fitted = trained_model(spark, source_dir)
+    rows = model.impute_llm_score(fitted.rows, fitted.fill)
+    typical = attribution.lower_medians(rows, schemas.MODEL_INPUTS)
+    return attribution.input_effects(fitted.model, rows.where("is_churned = 0"), typical)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str, as_of: dt.date = EXPORT_DAY,
+                            months: int = 12) -> DataFrame:
+    """Per customer, what they have paid so far and what their active subscriptions should still bring.
+
+    The model's churn probability discounts the plan amounts of the next ``months``.
+    """
+    fitted = trained_model(spark, source_dir, as_of)
+    active = model.churn_probability(fitted.model, fitted.rows.where("is_churned = 0"))
+    expected = active.groupBy("customer_id").agg(
+        F.sum("plan_amount").alias("active_plan_amount"),
+        F.sum(F.col("plan_amount") * months * (1 - F.col("probability"))).alias("expected_remaining"),
+    )
+    paid = (
+        common.current_invoices(spark, source_dir).where(F.col("created_at") <= F.lit(as_of))
+        .groupBy("customer_id").agg(F.sum("amount_paid").alias("paid_to_date"))
+    )
+    customers = common.tables(spark, source_dir).customers.select("customer_id").distinct()
+    values = customers.join(paid, "customer_id", "left").join(expected, "customer_id", "left").fillna(0)
+    return values.select(
+        "customer_id", "paid_to_date", "active_plan_amount", "expected_remaining",
+        (F.col("paid_to_date") + F.col("expected_remaining")).alias("lifetime_value"),
+    )
+
+
 # --- the whole chain ---------------------------------------------------------------------------------
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens import schemas
 from churnlens.functions.numeric import age_days
-from churnlens.operators import enrichment, joins, profiles, quality, rollups, versions
+from churnlens.operators import enrichment, joins, profiles, quality, revenue, rollups, versions
 from churnlens.plans import common, incremental
 from churnlens.plans.common import EXPORT_DAY
 from churnlens.plans.sql import CURRENT_INVOICES, CURRENT_SUBSCRIPTIONS, CUSTOMER_ROLLUP, reply_score, reply_status
@@ -456,3 +456,56 @@ LLM_REPLY_OUTCOMES_SQL = f"""
            count(*) FILTER (WHERE st = 'fallback' AND error IS NULL)::BIGINT AS unusable,
            count(DISTINCT customer_id)::BIGINT AS customers
     FROM (SELECT *, {reply_status('reply_text', 'error')} AS st FROM risk_replies) GROUP BY model"""
+
+
+# --- revenue and survival ---------------------------------------------------------------------------
+
+
+def recurring_revenue_movements(spark: SparkSession, source_dir: str,
+                                last_month: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """Each month's recurring revenue, from opening to closing, by what customers did."""
+    return revenue.revenue_movements(common.current_subscriptions(spark, source_dir), last_month)
+
+
+RECURRING_REVENUE_MOVEMENTS_SQL = f"""
+    WITH cs AS ({CURRENT_SUBSCRIPTIONS}),
+    months AS (SELECT unnest(generate_series(date_trunc('month', (SELECT min(created_at) FROM cs)), DATE '2026-06-01',
+                                             INTERVAL 1 MONTH))::DATE AS month),
+    owners AS (SELECT DISTINCT customer_id FROM cs),
+    amounts AS (
+        SELECT owners.customer_id, month, coalesce(sum(plan_amount), 0) AS after
+        FROM owners CROSS JOIN months LEFT JOIN cs
+          ON cs.customer_id = owners.customer_id AND created_at <= last_day(month)
+             AND (is_churned = 0 OR current_period_end > last_day(month))
+        GROUP BY ALL),
+    steps AS (
+        SELECT *, coalesce(lag(after) OVER w, 0) AS before,
+               coalesce(max(after) OVER (PARTITION BY customer_id ORDER BY month
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0 AS known
+        FROM amounts WINDOW w AS (PARTITION BY customer_id ORDER BY month))
+    SELECT month, sum(before)::BIGINT AS opening,
+           coalesce(sum(after) FILTER (WHERE before = 0 AND NOT known), 0)::BIGINT AS new,
+           coalesce(sum(after) FILTER (WHERE before = 0 AND known), 0)::BIGINT AS returned,
+           coalesce(sum(after - before) FILTER (WHERE before > 0 AND after > before), 0)::BIGINT AS expansion,
+           coalesce(sum(before - after) FILTER (WHERE after > 0 AND after < before), 0)::BIGINT AS contraction,
+           coalesce(sum(before) FILTER (WHERE after = 0), 0)::BIGINT AS churned,
+           sum(after)::BIGINT AS closing
+    FROM steps GROUP BY month"""
+
+
+def subscription_survival(spark: SparkSession, source_dir: str, as_of: dt.date = EXPORT_DAY) -> DataFrame:
+    """Per plan, the share of subscriptions that lasts longer than each number of days."""
+    return revenue.survival(common.current_subscriptions(spark, source_dir), as_of)
+
+
+SUBSCRIPTION_SURVIVAL_SQL = f"""
+    WITH s AS (
+        SELECT plan, is_churned = 1 AND current_period_end <= DATE '2026-07-01' AS over,
+               CASE WHEN over THEN greatest(current_period_end - created_at, 0) ELSE DATE '2026-07-01' - created_at END AS days
+        FROM ({CURRENT_SUBSCRIPTIONS}) WHERE created_at <= DATE '2026-07-01'),
+    ends AS (
+        SELECT e.plan, e.days, (SELECT count(*) FROM s WHERE s.plan = e.plan AND s.days >= e.days) AS at_risk, e.ended
+        FROM (SELECT plan, days, count(*) AS ended FROM s WHERE over GROUP BY ALL) e)
+    SELECT plan, days::BIGINT AS days, at_risk::BIGINT AS at_risk, ended::BIGINT AS ended,
+           product(1 - ended / at_risk) OVER (PARTITION BY plan ORDER BY days) AS survival
+    FROM ends"""

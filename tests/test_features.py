@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens import schemas
 from churnlens.functions import replies as R
 from churnlens.operators import enrichment, features, versions
 from churnlens.plans import feature_jobs
@@ -135,14 +136,15 @@ def test_point_in_time_ignores_later_rows(spark):
 
 
 def test_scored_rows_and_first_rows(spark):
-    df = spark.createDataFrame(
-        [("c2", 5, 1, 0, -1), ("c1", 3, 2, 0, 7), ("c1", 9, 2, 0, -1), ("c3", 1, 1, 1, 5)],
-        "customer_id string, subscription_age_days long, plan_amount long, is_churned int, llm_risk_score int",
-    )
-    assert sorted(r["customer_id"] for r in features.scored_rows(df).collect()) == ["c1", "c3"]
-    first = features.first_rows(df, 2).collect()
-    assert [(r["customer_id"], r["subscription_age_days"]) for r in first] == [("c1", 9), ("c1", 3)]
-    assert features.first_rows(df, 10).count() == 4
+    rows = [("c2", "s1", 5, -1), ("c1", "s3", 3, 7), ("c1", "s1", 3, -1), ("c1", "s2", 9, 4), ("c3", "s1", 1, 5)]
+    df = spark.createDataFrame(rows, "customer_id string, subscription_id string, subscription_age_days long, llm_risk_score int")
+    df = df.select("*", *[F.lit(None).alias(c) for c in schemas.FEATURE_COLUMNS if c not in df.columns])
+    assert sorted(r["customer_id"] for r in features.scored_rows(df).collect()) == ["c1", "c1", "c3"]
+    # By subscription_id within a customer, not by tenure.
+    first = features.first_rows(df, 3).collect()
+    assert [(r["customer_id"], r["llm_risk_score"]) for r in first] == [("c1", -1), ("c1", 4), ("c1", 7)]
+    assert first[0].asDict().keys() == set(schemas.FEATURE_COLUMNS)
+    assert features.first_rows(df, 10).count() == 5
 
 
 @pytest.mark.parametrize("budget", [0, 1])

@@ -59,6 +59,8 @@ CASES = {
     "churned_revenue_by_month": (rp.churned_revenue_by_month, rp.CHURNED_REVENUE_BY_MONTH_SQL),
     "churn_by_tenure": (rp.churn_by_tenure, rp.CHURN_BY_TENURE_SQL),
     "churn_by_failure_rate": (fj.churn_by_failure_rate, fj.CHURN_BY_FAILURE_RATE_SQL),
+    "subscription_survival": (rp.subscription_survival, rp.SUBSCRIPTION_SURVIVAL_SQL),
+    "recurring_revenue_movements": (rp.recurring_revenue_movements, rp.RECURRING_REVENUE_MOVEMENTS_SQL),
     "streaming_llm_scores": (sjobs.streaming_llm_scores, rp.LATEST_LLM_SCORES_SQL),
     "streaming_invoice_rollup": (sjobs.streaming_invoice_rollup, rp.STREAMING_INVOICE_ROLLUP_SQL),
     "streaming_monthly_billing": (sjobs.streaming_monthly_billing, rp.STREAMING_MONTHLY_BILLING_SQL),

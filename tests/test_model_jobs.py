@@ -102,12 +102,12 @@ def test_replaced_export_and_saved_model_are_used(spark, sf001, scratch, monkeyp
     export = f"{scratch}/export"
     os.makedirs(export)
     for name in schemas.TABLES:
-        shutil.copy(f"{sf001}/{name}.parquet", f"{export}/{name}.parquet")
+        shutil.copyfile(f"{sf001}/{name}.parquet", f"{export}/{name}.parquet")
     before = model_jobs.score_customers(spark, export, output_dir=f"{scratch}/first").count()
     fewer = spark.read.parquet(f"{sf001}/subscriptions.parquet").where("customer_id < 'cust_0000000500'")
     fewer.coalesce(1).write.parquet(f"{scratch}/fewer")
     part = next(f for f in os.listdir(f"{scratch}/fewer") if f.endswith(".parquet"))
-    shutil.copy(f"{scratch}/fewer/{part}", f"{export}/subscriptions.parquet")
+    shutil.copyfile(f"{scratch}/fewer/{part}", f"{export}/subscriptions.parquet")
     spark.catalog.refreshByPath(export)
     monkeypatch.setattr(model_jobs, "train", None)  # a saved model needs no fit
     after = model_jobs.score_customers(spark, export, f"{scratch}/second", model_path=f"{scratch}/first/model")
