@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|iframe)(?=[\s/>])[^>]*>(?:(?<=/>)|.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>"
+    r"|<(script|style|title|textarea|iframe)(?=[\s/>])[^<>]*+>(?:(?<=/>)|.*?(?:</\1\s*>|\Z))"
+    # A tag that is never closed ends where the next one starts, so no tag is searched to the end of the page.
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|(?=<)|\Z)"
+    r"|<[!?/][^<>]*+(?:>|(?=<)|\Z)"
     r"|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
@@ -81,6 +83,11 @@ class Page:
 
     def _read(self, html: str) -> None:
         stack, text, anchors = [0], [], 0
+        open_: Counter[str] = Counter()  # tags on the stack, to search it only for what it holds
+
+        def close(i: int) -> None:
+            open_.subtract(self.tag[node] for node in stack[i:])
+            del stack[i:]
 
         def flush() -> None:
             if text:
@@ -116,16 +123,16 @@ class Page:
             flush()
             anchors = 0
             if closing:
-                for i in range(len(stack) - 1, 0, -1):
+                for i in range(len(stack) - 1, 0, -1) if open_[tag] else ():
                     if self.tag[stack[i]] == tag:
-                        del stack[i:]
+                        close(i)
                         break
                 continue
             ends = _ITEMS.get(tag, ())
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if open_["p"] or any(open_[t] for t in ends) else ():
                 open_tag = self.tag[stack[i]]
                 if open_tag == "p" or open_tag in ends:
-                    del stack[i:]
+                    close(i)
                 elif open_tag in _SCOPES:
                     break
             if tag in ("html", "body", "head"):
@@ -145,6 +152,7 @@ class Page:
             self.links.append(0)
             self.inline.append(0)
             stack.append(len(self.tag) - 1)
+            open_[tag] += 1
         flush()
 
     def features(self) -> np.ndarray:

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -106,6 +107,35 @@ def fast_encoder(model: str) -> tiktoken.Encoding:
     )
 
 
+# White space of this length is encoded by itself: the splitting pattern would
+# look at it again from every one of its characters.
+LONG_BLANK = regex.compile(r"\p{White_Space}{256,}")
+
+
+@functools.lru_cache(maxsize=2)
+def _blank_encoder(encoder: tiktoken.Encoding) -> tiktoken.Encoding:
+    return tiktoken.Encoding("blank", pat_str=r"\s+", mergeable_ranks=encoder._mergeable_ranks, special_tokens={})
+
+
+def encode_text(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a whole text.
+
+    A long stretch of white space is one piece for the tokenizer, but for its last
+    character, which belongs to what follows.
+    """
+    ids, begin = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))
+        ids += _encode_plain(encoder, text[begin : blank.start()])
+        ids += _blank_encoder(encoder).encode_ordinary(text[blank.start() : end])
+        begin = end
+    return ids + _encode_plain(encoder, text[begin:])
+
+
+def _encode_plain(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    return encoder.encode(text, allowed_special="all") if "<|" in text else encoder.encode_ordinary(text)
+
+
 def _pieces(model: str, capacity: int, with_ids: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = fast_encoder(model)
@@ -114,7 +144,7 @@ def _pieces(model: str, capacity: int, with_ids: bool):
             for begin in range(0, len(batch), BLOCK):
                 block, rows = batch[begin : begin + BLOCK], []
                 for doc_id, text in zip(block["doc_id"], block["text"]):
-                    tokens = encoder.encode(text, allowed_special="all") if "<|" in text else encoder.encode_ordinary(text)
+                    tokens = encode_text(encoder, text)
                     ids = np.array([*tokens, END_ID], "<u4").tobytes()
                     n = len(tokens) + 1
                     for start in range(0, n, capacity):

@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,8 @@ WEAK = frozenset("cheap clicks farm free bonus coupon loan promo track tracker w
 SEED_COUNT = 10
 
 LONGEST_WORD = 20
+# Letters of a name that are searched for words at once.
+PART = 64
 
 
 def host_of(url: Column) -> Column:
@@ -85,14 +88,8 @@ def split_words(name: str, cost: dict[str, float], unknown: float) -> list[str]:
         words.append(name[begin:end])
         end = begin
     merged: list[str] = []
-    loose = False
-    for word in reversed(words):
-        known = word in cost
-        if merged and loose and not known:
-            merged[-1] += word
-        else:
-            merged.append(word)
-        loose = not known
+    for known, run in groupby(reversed(words), cost.__contains__):
+        merged += run if known else ["".join(run)]
     return merged
 
 
@@ -103,23 +100,34 @@ def is_seeded(words: Iterable[str]) -> bool:
 
 def _runs_together(name: str, words: set[str]) -> bool:
     """Whether a name consists of two or more of ``words``, each of three letters at least."""
-    reached = {0}
+    reached, longest = {0}, max(map(len, words), default=0)
     for end in range(3, len(name) + 1):
-        if any(b in reached and (b, end) != (0, len(name)) and name[b:end] in words for b in range(end - 2)):
+        begins = range(max(0, end - longest), end - 2)
+        if any(b in reached and (b, end) != (0, len(name)) and name[b:end] in words for b in begins):
             reached.add(end)
     return len(name) in reached
 
 
 def _with_words(names: DataFrame, words: DataFrame) -> DataFrame:
-    """Add to each distinct name the ``words`` found anywhere in it, and their counts n."""
+    """Add to each distinct name the ``words`` found anywhere in it, and their counts n.
+
+    A long name is searched in overlapping parts, since finding a place in it takes
+    the longer the farther back it lies.
+    """
+    part = F.expr(
+        f"explode(transform(sequence(1, length(name), {PART}), i -> substring(name, i, {PART + LONGEST_WORD - 1})))"
+    )
     piece = F.expr(
-        "explode(array_distinct(flatten(transform(sequence(1, length(name) - 1), i -> "
-        f"transform(sequence(2, least({LONGEST_WORD}, length(name) - i + 1)), k -> substring(name, i, k))))))"
+        "explode(array_distinct(flatten(transform(sequence(1, length(part) - 1), i -> "
+        f"transform(sequence(2, least({LONGEST_WORD}, length(part) - i + 1)), k -> substring(part, i, k))))))"
     )
-    pieces = names.filter(F.length("name") > 1).select("name", piece.alias("word"))
-    found = pieces.join(words.select("word", "n"), "word").groupBy("name")
+    # Pieces carry a digest of their name, not the name, which may be far longer than they are.
+    names = names.withColumn("of", F.sha2("name", 256))
+    parts = names.filter(F.length("name") > 1).select("of", part.alias("part")).filter(F.length("part") > 1)
+    pieces = parts.select("of", piece.alias("word"))
+    found = pieces.join(words.select("word", "n"), "word").groupBy("of")
     found = found.agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("counts"))
-    return names.join(found, "name", "left")
+    return names.join(found, "of", "left").drop("of")
 
 
 @F.pandas_udf(BooleanType())
