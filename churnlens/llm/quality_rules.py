@@ -5,7 +5,8 @@ SQL expressions.  A few measures have no sensible fixed cutoff across languages
 and sources (average word length, symbols per word, share of repeated lines, ...), so their
 limits come from quantile sketches of the corpus itself.  One mergeable sketch
 is built per (language, source); the sketches of a language merge into the
-language's, and those into the corpus's, which small groups fall back to.
+language's, and those into the corpus's.  A group's limits blend all three levels,
+and its own quantiles count for more the more rows it has.
 """
 
 from __future__ import annotations
@@ -23,18 +24,22 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-# Measures with adaptive limits: name -> (value of a measured row, least spread).
-# A value is an outlier beyond FENCES spreads (interquartile ranges) from the
-# quartiles; the least spread keeps measures that are constant in clean text
-# from rejecting the first deviation.
+# Measures with adaptive limits: name -> (value of a measured row, margin).  A value
+# is an outlier beyond REACH times the way from the median to the outer quantiles,
+# plus the margin, which is all that a measure has that is nearly always the same.
+# One repeated line is no sign of a poor text, however short.
 MEASURES = {
-    "word_length": ("word_chars / n_words", 1.0),
-    "symbol_rate": ("n_symbols / n_words", 0.1),
-    "dup_line_rate": ("n_dup_lines / n_lines", 0.2),
+    "word_length": ("word_chars / n_words", 0.2),
+    "symbol_rate": ("n_symbols / n_words", 0.05),
+    "dup_line_rate": ("greatest(n_dup_lines - 1, 0) / n_lines", 0.1),
 }
-FENCES = 3.0
-# Rows a (language, source) or language needs for limits of its own.
-MIN_ROWS = 200
+QUANTILES = (0.15, 0.5, 0.85)
+REACH = 5.0
+# Rows with which a (language, source) weighs as much as its language, and a
+# language as much as the corpus.
+PRIOR_ROWS = 200
+# Size of a sketch; ranks are off by about 0.3%, and exact up to this many rows.
+SKETCH_SIZE = 800
 
 
 def _repeat_words(words: Column, hashes: Column) -> Column:
@@ -115,52 +120,43 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _sketches(measured: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Quantile sketches per (lang, source), per lang and over everything."""
-    own = measured.groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(F.expr(value).cast("double")).alias(m) for m, (value, _) in MEASURES.items()]
-    )
-    merged = [F.kll_merge_agg_double(m).alias(m) for m in MEASURES]
-    own = cut_lineage(own)
-    by_lang = own.groupBy("lang").agg(*merged)
-    return own, by_lang, by_lang.agg(*merged)
+def _quantiles(measure: str) -> Column:
+    return F.array(*[F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in QUANTILES])
+
+
+def _blend(own: Column, wider: Column, rows: Column, prior_rows: int) -> Column:
+    """Quantiles between a group's own and those of what it is part of, by its number of rows."""
+    return F.zip_with(own, wider, lambda a, b: (a * rows + b * prior_rows) / (rows + prior_rows))
 
 
-def adaptive_limits(measured: DataFrame, min_rows: int = MIN_ROWS, fences: float = FENCES) -> DataFrame:
+def adaptive_limits(measured: DataFrame, prior_rows: int = PRIOR_ROWS, reach: float = REACH) -> DataFrame:
     """Lower and upper limit of every measure per (lang, source).
 
-    ``measured`` holds rows with at least one word.  A group of fewer than
-    ``min_rows`` rows takes its language's limits, and a language of fewer the
-    whole corpus's.
+    ``measured`` holds rows with at least one word.
     """
-    own, by_lang, corpus = _sketches(measured)
-    wide = (
-        own.select("lang", "source", F.struct(*MEASURES).alias("own"))
-        .join(
-            by_lang.select(F.col("lang").alias("of_lang"), F.struct(*MEASURES).alias("by_lang")),
-            F.col("lang").eqNullSafe(F.col("of_lang")),
-        )
-        .crossJoin(F.broadcast(corpus.select(F.struct(*MEASURES).alias("corpus"))))
+    size = F.lit(SKETCH_SIZE)
+    sketches = [F.kll_sketch_agg_double(F.expr(v).cast("double"), size).alias(m) for m, (v, _) in MEASURES.items()]
+    merged = [F.kll_merge_agg_double(m, size).alias(m) for m in MEASURES]
+    own = cut_lineage(measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches))
+    by_lang = own.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
+    corpus = by_lang.agg(*merged)
+
+    by_lang = by_lang.crossJoin(F.broadcast(corpus.select(*[_quantiles(m).alias(f"all_{m}") for m in MEASURES])))
+    by_lang = by_lang.select(
+        F.col("lang").alias("of_lang"),
+        *[_blend(_quantiles(m), F.col(f"all_{m}"), F.col("n"), prior_rows).alias(f"lang_{m}") for m in MEASURES],
     )
-
-    def sketch(m: str) -> Column:
-        rows = {level: F.kll_sketch_get_n_double(F.col(f"{level}.{m}")) for level in ("own", "by_lang")}
-        return (
-            F.when(rows["own"] >= min_rows, F.col(f"own.{m}"))
-            .when(rows["by_lang"] >= min_rows, F.col(f"by_lang.{m}"))
-            .otherwise(F.col(f"corpus.{m}"))
-        )
-
-    chosen = wide.select("lang", "source", *[sketch(m).alias(m) for m in MEASURES])
     limits = []
-    for m, (_, least) in MEASURES.items():
-        low, high = (F.kll_sketch_get_quantile_double(F.col(m), F.lit(q)) for q in (0.25, 0.75))
-        reach = fences * F.greatest(high - low, F.lit(least))
-        limits += [(low - reach).alias(f"{m}_min"), (high + reach).alias(f"{m}_max")]
-    return chosen.select("lang", "source", *limits)
+    for m, (_, margin) in MEASURES.items():
+        low, middle, high = (_blend(_quantiles(m), F.col(f"lang_{m}"), F.col("n"), prior_rows)[i] for i in range(3))
+        limits += [
+            (middle - reach * (middle - low) - margin).alias(f"{m}_min"),
+            (middle + reach * (high - middle) + margin).alias(f"{m}_max"),
+        ]
+    return own.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).select("lang", "source", *limits)
 
 
-def judge_quality(docs: DataFrame, min_rows: int = MIN_ROWS, fences: float = FENCES) -> DataFrame:
+def judge_quality(docs: DataFrame, prior_rows: int = PRIOR_ROWS, reach: float = REACH) -> DataFrame:
     """Measure every document and decide whether it is kept.
 
     Needs doc_id, text, lang and source; other columns are ignored.  Returns one
@@ -177,7 +173,7 @@ def judge_quality(docs: DataFrame, min_rows: int = MIN_ROWS, fences: float = FEN
         "base_failed",
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
     )
-    limits = cut_lineage(adaptive_limits(measured.filter(~F.col("base_failed")), min_rows, fences)).select(
+    limits = cut_lineage(adaptive_limits(measured.filter(~F.col("base_failed")), prior_rows, reach)).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "*"
     ).drop("lang", "source")
     within = F.lit(True)

@@ -51,6 +51,39 @@ def test_quality_measures(spark):
         assert not (r.kept and r.base_failed)
 
 
+def test_limits_follow_each_language_and_source(spark):
+    rng, rows = random.Random(9), []
+    for group, n in (("a", 400), ("b", 60), (None, 1)):
+        for _ in range(n):
+            longest = 12 if group == "b" else 6
+            lines = [" ".join(str(rng.random())[2 : rng.randint(4, longest)] for _ in range(6)) for _ in range(8)]
+            text = "\n".join(lines + ["read more", lines[0][:5]] * (rng.choice([0, 0, 3]) if group == "b" else 0))
+            rows.append((len(rows), text + " #" * rng.choice([0, 0, 0, 1, 40]), "en" if group else None, group, ""))
+    half = "\n".join(f"{word} {word}{word}\nread more" for word in ("one", "two", "six", "ten", "red", "sky", "sun"))
+    rows += [(9001, half, "en", "a", "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    measured = {r.doc_id: r for r in quality_rules.measure_texts(docs).collect()}
+    got = {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}
+    passed = [r for r in measured.values() if not got[r.doc_id].base_failed]
+    measures = {
+        "word": (lambda r: r.word_chars / r.n_words, 0.2),
+        "symbol": (lambda r: r.n_symbols / r.n_words, 0.05),
+        "line": (lambda r: max(r.n_dup_lines - 1, 0) / r.n_lines, 0.1),
+    }
+
+    def within(r, value, margin):
+        limits = np.quantile([value(x) for x in passed], [0.15, 0.5, 0.85], method="inverted_cdf")
+        for same in (lambda x: x.lang == r.lang, lambda x: (x.lang, x.source) == (r.lang, r.source)):
+            own = [value(x) for x in passed if same(x)]
+            limits = (len(own) * np.quantile(own, [0.15, 0.5, 0.85], method="inverted_cdf") + 200 * limits) / (len(own) + 200)
+        low, middle, high = limits
+        return middle - 5 * (middle - low) - margin <= value(r) <= middle + 5 * (high - middle) + margin
+
+    want = {r.doc_id: all(within(r, *m) for m in measures.values()) for r in passed}
+    assert want == {i: got[i].kept for i in want} and 0 < sum(want.values()) < len(want)
+    assert not got[9001].base_failed and not got[9001].kept
+
+
 def test_secrets_near_keywords_equal_searching_everywhere():
     rng = random.Random(4)
     parts = ["password", "PassWd", "secret", "toKen", "api_key", "apikey", "=", ": ", '"', "'", "AKIA", "ABC123", "deadbeef" * 3,
