@@ -28,7 +28,9 @@ from churnlens.session import cut_lineage
 PER_CLASS = 2000
 WINDOW_BYTES = 96
 OVERLAP = 20
+# Size of the dictionaries' ordinary text, and of the stretches that it is made of.
 ORDINARY_BYTES = 24_000
+STRETCH = 240
 EXPRESSIONS = 600
 # Least evidence for an expression: times seen in different company; the nats by
 # which those make a text likelier to be toxic; and their share of the strongest
@@ -83,6 +85,14 @@ def toxic_expressions(sample: DataFrame) -> list[str]:
     return [r["stem"].strip() for r in reversed(top) if r["evidence"] >= LEAST_SHARE * top[0]["evidence"]]
 
 
+def ordinary_text(sample: DataFrame) -> str:
+    """Stretches from anywhere in texts that are not toxic, as many as fill a dictionary."""
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - STRETCH, F.lit(0)) + 1) + 1
+    stretches = sample.filter("label = 0").select(F.substring("text", start.cast("int"), F.lit(STRETCH)).alias("text"))
+    chosen = stretches.orderBy(F.xxhash64("text"), "text").limit(2 * ORDINARY_BYTES // STRETCH).collect()
+    return " ".join(" ".join(r["text"].lower().split()) for r in chosen)[:ORDINARY_BYTES]
+
+
 class CompressionModel:
     """Two dictionaries and the calibration of what one saves over the other."""
 
@@ -142,9 +152,7 @@ class CompressionModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> CompressionModel:
     """Learn dictionaries and thresholds from at most ``per_class`` toxic and as many other documents."""
     sample = cut_lineage(labelled_sample(docs, labels, "toxic", per_class))
-    slices = sample.filter("label = 0").select(F.substring("text", 1, 400).alias("text")).orderBy(F.xxhash64("text"))
-    ordinary = " ".join(" ".join(r["text"].lower().split()) for r in slices.limit(100).collect())[:ORDINARY_BYTES]
-    model = CompressionModel(ordinary, toxic_expressions(sample))
+    model = CompressionModel(ordinary_text(sample), toxic_expressions(sample))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -156,10 +156,15 @@ def test_main_text_of_unseen_layouts(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in got.collect()} == {1: ("", 0), 2: ("", 0), 3: ("A & B\none two\nthree", 19)}
 
 
-@pytest.mark.parametrize("scorer,label", [(toxicity.score_toxicity, "toxic"), (quality_model.score_quality, "quality")])
-def test_held_out_accuracy(spark, data_root, scorer, label):
+@pytest.mark.parametrize("scorer,label,recall", [
+    (toxicity.score_toxicity, "toxic", 0.6),  # the few hundred toxic texts to learn from hardly cover three languages
+    (quality_model.score_quality, "quality", 0.98),
+])
+def test_held_out_accuracy(spark, data_root, scorer, label, recall):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     rows = scorer(docs, labels).join(labels, "doc_id").filter("held_out").select("predicted", label).collect()
+    found, flagged = (np.mean([p for p, y in rows if y == value]) for value in (1, 0))
+    assert found > recall and flagged < 0.02, (found, flagged)
     right = sum(p == y for p, y in rows) / len(rows)
     assert right > 0.94 and right > max(np.mean([y for _, y in rows]), 1 - np.mean([y for _, y in rows]))
     odd = spark.createDataFrame([(1, None), (None, "x"), (1, "")], "doc_id long, text string")
