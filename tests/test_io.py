@@ -96,3 +96,28 @@ def test_single_csv_file_is_sorted_in_its_writing_task(spark, scratch):
     df = spark.range(1000).repartition(7)
     csv_io.write_csv(df, f"{scratch}/one", order_by=[F.desc("id")])
     assert [int(r.value) for r in spark.read.text(f"{scratch}/one").collect()[1:]] == list(range(999, -1, -1))
+
+
+def test_single_csv_file_gets_its_rows_sorted_by_other_tasks(spark, capsys):
+    one = csv_io._in_one_task(spark.range(1000).repartition(7).orderBy(F.desc("id")))
+    one.explain()
+    sorts = [line.split(" Sort [")[1].split("#")[0] for line in capsys.readouterr().out.splitlines() if " Sort [" in line]
+    assert sorts == ["part", "id"]
+    assert one.rdd.getNumPartitions() == 1
+    assert [r["id"] for r in one.collect()] == list(range(999, -1, -1))
+
+
+def test_csv_file_without_line_breaks_is_read_in_parts(spark, scratch):
+    rows = spark.range(20_000).select("id", F.format_string('made-up "%d", name', "id").alias("name"))
+    path = csv_io.write_csv(rows, f"{scratch}/n", order_by=["id"])
+    broken = csv_io.write_csv(rows.withColumn("name", F.concat("name", F.lit("\n"), "name")), f"{scratch}/b", order_by=["id"])
+    limit = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "64k")
+    try:
+        back = csv_io.read_csv(spark, path, rows.schema)
+        assert back.rdd.getNumPartitions() > 1
+        assert back.collect() == rows.collect()
+        assert csv_io.read_csv(spark, broken, rows.schema).where("name like '%\n%'").count() == 20_000
+    finally:
+        spark.conf.set(limit, before)
