@@ -17,6 +17,8 @@ from churnlens.session import cut_lineage
 
 INVOICE_STATUSES = ["paid", "failed", "open", "void"]
 SUBSCRIPTION_STATUSES = ["active", "cancelled"]
+# Rules of the longer of the two lists below.
+MOST_REASONS = 5
 
 
 def _known_ids(customers: DataFrame) -> DataFrame:

@@ -76,3 +76,9 @@ def replies_df(spark, rows):
     """rows: (reply_id, customer_id, requested_at, reply_text, error[, model])"""
     full = [(r[0], r[1], r[2], r[5] if len(r) > 5 else "model-a", r[3], r[4]) for r in rows]
     return spark.createDataFrame(full, schemas.RISK_REPLIES)
+
+
+def write_export(spark, folder, **tables):
+    """Write an export folder with the given tables; the others are empty."""
+    for name, schema in schemas.TABLES.items():
+        tables.get(name, spark.createDataFrame([], schema)).write.parquet(f"{folder}/{name}.parquet")

@@ -1,7 +1,10 @@
 import datetime as dt
 
+from pyspark.sql import DataFrameWriter
+
 from churnlens.operators import quality
-from tests.conftest import customers_df, invoices_df, subscriptions_df, ts
+from churnlens.plans import feature_jobs
+from tests.conftest import customers_df, invoices_df, subscriptions_df, ts, write_export
 
 
 def test_invoice_rules_in_order(spark):
@@ -65,3 +68,22 @@ def test_orphans_and_invoices_after_cancellation(spark):
     ])
     after = quality.invoices_after_cancellation(invs, subs).collect()
     assert [(r["invoice_id"], r["days_after"]) for r in after] == [("i3", 28)]
+
+
+def test_checked_rows_are_written_without_sorting_them_by_reason(spark, scratch, monkeypatch):
+    # Rows made up for the test: two that break a rule and one that breaks none.
+    invoices = invoices_df(spark, [("i1", None, 1, 1, "paid", "2026-01-01"), ("i2", "c1", 1, 1, "PAID", "2026-01-01"),
+                                   ("i3", "c1", 1, 1, "paid", "2026-01-01")])
+    write_export(spark, scratch, customers=customers_df(spark, [("c1", "A")]), invoices=invoices)
+    name, open_files, write = "spark.sql.maxConcurrentOutputFileWriters", {}, DataFrameWriter.parquet
+
+    def recorded(self, path, *args, **kwargs):
+        open_files[path.rsplit("/", 1)[1]] = int(spark.conf.get(name))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    before = spark.conf.get(name)
+    broken = feature_jobs.validate_invoices(spark, scratch, f"{scratch}/out")
+    assert sorted((r["invoice_id"], r["reason"]) for r in broken.collect()) == [("i1", "missing_customer"), ("i2", "bad_status")]
+    assert open_files["checked"] == 6  # five rules, and the rows that break none
+    assert spark.conf.get(name) == before
