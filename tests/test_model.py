@@ -92,6 +92,19 @@ def test_fit_does_not_depend_on_input_partitioning(spark):
     assert pa == pb
 
 
+def test_fit_computes_the_training_rows_once(spark):
+    rows = _keyed(spark, 300, seed=6)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    model.fit_forest(rows.mapInPandas(counted, rows.schema), 5.0, trees=2, max_depth=2, partitions=2)
+    assert computed.value == 300
+
+
 def test_report_with_an_absent_prediction_class(spark):
     df = spark.createDataFrame([(0, 0), (0, 0), (1, 0), (1, 0)], "label int, prediction int")
     acc = evaluation.accuracy(df).first()
