@@ -88,3 +88,17 @@ def test_former_owner_of_a_moved_subscription_loses_its_row(spark, scratch):
         named = [(f"b{i}", *batch) for i, batch in enumerate(order)]
         got = incremental.apply_batches(spark, f"{scratch}/moved{k}", named, customers, replies, AS_OF, 3)
         assert got.collect() == want
+
+
+def test_a_batch_is_read_only_to_find_its_newest_versions(spark, scratch):
+    customers, subs, invs, replies = _logs(spark)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    incremental.apply_batch(spark, f"{scratch}/state", "all", subs, invs.mapInArrow(counted, invs.schema), customers,
+                            replies, AS_OF)
+    assert reads.value <= 2 * invs.count()  # once for the versions, once for their keys
