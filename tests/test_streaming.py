@@ -143,3 +143,13 @@ def test_score_sink_replay_keeps_a_full_rescore(spark, scratch, sf001):
     got = sorted(current_scores(spark, f"{scratch}/s").collect())
     want = sorted(model_jobs.score_customers(spark, sf001).collect())
     assert got == want
+
+
+def test_invoice_state_is_kept_on_disk(spark, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    _write_files(f"{scratch}/src/invoices.parquet", [LOG], 0)
+    query = jobs.run_invoice_rollup(spark, f"{scratch}/src", f"{scratch}/r", f"{scratch}/rc")
+    metrics = [op["customMetrics"] for p in query.recentProgress for op in p["stateOperators"]]
+    assert metrics and all("rocksdbPutCount" in m for m in metrics)
+    assert spark.conf.get(provider) == before
